@@ -155,6 +155,38 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str] | None = None, whisker: f
     return _fence_frame(df, quartiles, whisker)
 
 
+def profile_numeric(df: DataFrame, columns: Sequence[str] | None = None, whisker: float = 1.5) -> tuple[DataFrame, DataFrame]:
+    """Numeric profile and exact outlier fences together, sharing one pass
+    of exact order statistics (median and both quartiles)."""
+    columns = list(columns or numeric_columns(df))
+    m = moments(df, columns)
+    q = exact_quantile_values(
+        df,
+        columns,
+        {
+            "lo": lambda n: F.floor((n - 1) / 2),
+            "hi": lambda n: F.ceil((n - 1) / 2),
+            "q1": lambda n: F.bround((n - 1) * 0.25, 0),
+            "q3": lambda n: F.bround((n - 1) * 0.75, 0),
+        },
+    ).collect()
+    found = {r["column_name"]: r for r in q}
+    medians = df.sparkSession.createDataFrame(
+        [(c, (found[c]["lo"] + found[c]["hi"]) / 2 if c in found else None) for c in columns],
+        "column_name string, median double",
+    )
+    numeric = (
+        m.join(medians, "column_name", "left")
+        .orderBy("ordinal")
+        .select("column_name", "mean", "median", "std", "skewness", shape_of(F.col("skewness")).alias("shape"))
+    )
+    quartiles = [
+        {"column_name": c, "q1": found[c]["q1"] if c in found else None, "q3": found[c]["q3"] if c in found else None}
+        for c in columns
+    ]
+    return numeric, _fence_frame(df, quartiles, whisker)
+
+
 def iqr_outliers_approx(
     df: DataFrame, columns: Sequence[str] | None = None, whisker: float = 1.5, accuracy: int = 10000
 ) -> DataFrame:

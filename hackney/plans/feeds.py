@@ -142,8 +142,8 @@ def profile_load(df: DataFrame, name: str, numeric: bool = True) -> dict:
     """Null profile, numeric statistics and outliers of a load, logged."""
     profiles = {"nulls": P.null_profile(df).cache()}
     if numeric and X.numeric_columns(df):
-        profiles["numeric"] = P.numeric_profile(df).cache()
-        profiles["outliers"] = P.iqr_outliers(df).cache()
+        stats, fences = P.profile_numeric(df)
+        profiles["numeric"], profiles["outliers"] = stats.cache(), fences.cache()
     for kind, frame in profiles.items():
         for row in frame.collect():
             log.info("%s %s: %s", name, kind, row.asDict())

@@ -135,6 +135,7 @@ def _grid_columns(stats: dict, columns: Sequence[str], limit: int = 3) -> list[s
 
 
 _NULL_CELL = -(2**62)
+GROWTH = 3.0
 
 
 def knn_fill_values(
@@ -159,7 +160,7 @@ def knn_fill_values(
     differs by more than R in a shared grid column, so its distance exceeds
     R.  A target is settled once its k-th nearest candidate lies within R
     (ties at that distance all count); the others are searched again with R
-    doubled, until R spans every grid column.  With ``exact=False`` a target
+    grown threefold, until R spans every grid column.  With ``exact=False`` a target
     is settled once its k-th candidate lies within 3R, which bounds the
     k-th distance to three times the true one and saves search rounds.
 
@@ -195,12 +196,12 @@ def knn_fill_values(
             "_fill", F.element_at(F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(row[c]).cast("double"))]), F.col("_col"))
         )
         return fills
+    patterns = None
     while True:
-        n_pending = pending.count()
-        if n_pending == 0:
+        if pending.isEmpty():
             break
         final = width >= span
-        cand = _candidates(pending, points, grid, width, stats)
+        cand, patterns = _candidates(pending, points, grid, width, stats, patterns)
         dist, m = _distance("_qf", "_df", p)
         scored = (
             cand.withColumn("_y", F.element_at("_dv", F.col("_ci")))
@@ -210,11 +211,11 @@ def knn_fill_values(
             .withColumn("_d", dist)
             .select(RID, "_col", "_y", "_d")
         )
-        w = Window.partitionBy(RID, "_col").orderBy("_d")
-        ranked = scored.withColumn("_rn", F.row_number().over(w)).withColumn(
-            "_cnt", F.count(F.lit(1)).over(Window.partitionBy(RID, "_col"))
+        cell = Window.partitionBy(RID, "_col")
+        ranked = scored.withColumn("_rn", F.row_number().over(cell.orderBy("_d"))).withColumn(
+            "_cnt", F.count(F.lit(1)).over(cell)
         )
-        kth = ranked.where((F.col("_rn") == F.least(F.col("_cnt"), F.lit(k)))).select(
+        kth = ranked.where(F.col("_rn") == F.least(F.col("_cnt"), F.lit(k))).select(
             RID, "_col", F.col("_d").alias("_dk"), "_cnt"
         )
         if exact:
@@ -223,37 +224,37 @@ def knn_fill_values(
             # A missed donor is farther than R, so the k-th distance found is
             # at most three times the true one.
             settled_cond = ((F.col("_cnt") >= k) & (F.col("_dk") <= F.lit(3 * width))) | F.lit(final)
-        status = kth.withColumn("_settled", settled_cond).checkpoint(eager=True)
-        settled = status.where("_settled").select(RID, "_col", "_dk")
-        chosen = scored.join(settled, [RID, "_col"]).where(F.col("_d") <= F.col("_dk"))
-        fills = chosen.groupBy(RID, "_col").agg(
-            F.min("_d").alias("_dmin"),
-            F.avg(F.when(F.col("_d") == 0, F.col("_y"))).alias("_zero_mean"),
-            F.sum(F.try_divide(F.col("_y"), F.col("_d"))).alias("_wy"),
-            F.sum(F.try_divide(F.lit(1.0), F.col("_d"))).alias("_w"),
-        ).select(
-            RID, "_col",
-            F.when(F.col("_dmin") == 0, F.col("_zero_mean")).otherwise(F.col("_wy") / F.col("_w")).alias("_fill"),
+        chosen = scored.join(kth, [RID, "_col"]).where(F.col("_d") <= F.col("_dk"))
+        res = (
+            chosen.groupBy(RID, "_col", "_dk", "_cnt")
+            .agg(
+                F.min("_d").alias("_dmin"),
+                F.avg(F.when(F.col("_d") == 0, F.col("_y"))).alias("_zero_mean"),
+                F.sum(F.try_divide(F.col("_y"), F.col("_d"))).alias("_wy"),
+                F.sum(F.try_divide(F.lit(1.0), F.col("_d"))).alias("_w"),
+            )
+            .select(
+                RID, "_col", settled_cond.alias("_settled"),
+                F.when(F.col("_dmin") == 0, F.col("_zero_mean")).otherwise(F.col("_wy") / F.col("_w")).alias("_fill"),
+            )
+            .checkpoint(eager=True)
         )
-        results.append(fills.checkpoint(eager=True))
+        results.append(res.where("_settled").select(RID, "_col", "_fill"))
         if final:
             # Targets without any donor get no fill here.
-            found = status.select(RID, "_col")
-            missing = pending.select(RID, "_col").join(found, [RID, "_col"], "left_anti").withColumn(
-                "_fill", F.lit(None).cast("double")
-            )
-            results.append(missing)
+            missing = pending.select(RID, "_col").join(res.select(RID, "_col"), [RID, "_col"], "left_anti")
+            results.append(missing.withColumn("_fill", F.lit(None).cast("double")))
             break
-        unsettled = status.where(~F.col("_settled")).select(RID, "_col")
-        no_candidates = pending.select(RID, "_col").join(status.select(RID, "_col"), [RID, "_col"], "left_anti")
-        pending = pending.join(unsettled.unionByName(no_candidates), [RID, "_col"]).checkpoint(eager=True)
-        width *= 2
+        settled = res.where("_settled").select(RID, "_col")
+        pending = pending.join(settled, [RID, "_col"], "left_anti").checkpoint(eager=True)
+        width *= GROWTH
     if not results:
         return spark.createDataFrame([], f"{RID} bigint, _col string, _fill double")
     return reduce(lambda a, b: a.unionByName(b), results)
 
 
-def _candidates(pending: DataFrame, points: DataFrame, grid: list[str], width: float, stats: dict) -> DataFrame:
+def _candidates(pending: DataFrame, points: DataFrame, grid: list[str], width: float, stats: dict,
+                patterns: list | None = None) -> tuple[DataFrame, list]:
     """Pair each pending target with the donors in its neighbouring cells."""
     q = pending.select(RID, "_col", "_ci", F.col("_f").alias("_qf"), *[f"_g{i}" for i in range(len(grid))])
     d = points.select(F.col(RID).alias("_drid"), F.col("_f").alias("_df"), F.col("_v").alias("_dv"),
@@ -282,7 +283,9 @@ def _candidates(pending: DataFrame, points: DataFrame, grid: list[str], width: f
 
     # Donor side: one key per target pattern present, keeping the cells of
     # the pattern's grid columns only.
-    patterns = [r["_pat"] for r in qk.select("_pat").distinct().collect()]
+    if patterns is None:
+        # At most 2^3 grid patterns; later rounds only see a subset of them.
+        patterns = [r["_pat"] for r in qk.select("_pat").distinct().collect()]
     dk_parts = []
     for pat in patterns:
         keys = []
@@ -294,7 +297,7 @@ def _candidates(pending: DataFrame, points: DataFrame, grid: list[str], width: f
         dk_parts.append(d.select("_drid", "_df", "_dv", F.lit(pat).alias("_pat"), *keys))
     dk = reduce(lambda a, b: a.unionByName(b), dk_parts)
     on = [qk["_pat"] == dk["_pat"]] + [qk[f"_k{i}"].eqNullSafe(dk[f"_k{i}"]) for i in range(len(grid))]
-    return qk.join(dk, on).select(RID, "_col", "_ci", "_qf", "_drid", "_df", "_dv")
+    return qk.join(dk, on).select(RID, "_col", "_ci", "_qf", "_drid", "_df", "_dv"), patterns
 
 
 def missing_cells(base: DataFrame, columns: Sequence[str], require_observed: bool = True) -> DataFrame:
@@ -410,7 +413,7 @@ def chained_equations(
             if clip:
                 pred = F.least(F.greatest(pred, F.lit(stats[target]["min"])), F.lit(stats[target]["max"]))
             state = state.withColumn(target, F.when(F.col(f"_miss_{target}"), pred).otherwise(F.col(target)))
-            state = state.checkpoint(eager=True)
+        state = state.checkpoint(eager=True)
         change = reduce(lambda a, b: a + b, [F.abs(F.col(c) - F.col(f"_prev_{c}")) for c in order])
         largest = state.agg(F.max(change)).first()[0] or 0.0
         state = state.drop(*[f"_prev_{c}" for c in order])
@@ -572,11 +575,21 @@ IMPUTERS = {
 }
 
 
-def impute_auto(df: DataFrame, columns: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> tuple[DataFrame, str]:
+def impute_auto(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    exclude: Sequence[str] = (),
+    max_rounds: int = MAX_ROUNDS,
+    forest_trees: int = 100,
+    voting_rounds: int | None = None,
+) -> tuple[DataFrame, str]:
     """Profile, choose and apply an imputer; returns (filled frame, method).
 
     A table without NULLs is returned as is.  All-NULL columns are left out;
-    with a single usable column the mean/median imputer is used."""
+    with a single usable column the mean/median imputer is used.
+    ``max_rounds`` bounds the forest-based chained equations (``voting_rounds``
+    the voting one, when given) and ``forest_trees`` sizes the forest-only
+    method; least squares always runs to convergence or 100 rounds."""
     from hackney.functions.text import numeric_columns
 
     columns = [c for c in (columns or numeric_columns(df)) if c not in set(exclude)]
@@ -591,6 +604,13 @@ def impute_auto(df: DataFrame, columns: Sequence[str] | None = None, exclude: Se
     else:
         method = choose_imputer(df, used)["method"]
     log.warning("imputer chosen: %s for columns %s", method, used)
+    if method == "linear":
+        # Least-squares rounds are cheap aggregations: always run to convergence.
+        return impute_mice_linear(df, used), method
+    if method == "forest":
+        return impute_mice_forest(df, used, max_rounds=max_rounds, trees=forest_trees), method
+    if method == "voting":
+        return impute_mice_voting(df, used, max_rounds=voting_rounds or max_rounds), method
     return IMPUTERS[method](df, used), method
 
 

@@ -132,9 +132,18 @@ def prepare(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return df
 
 
+# Limits for the iterative imputers inside routine loads: chained equations
+# stop after these rounds if not converged earlier.
+LOAD_ROUNDS = 5
+LOAD_FOREST_TREES = 20
+LOAD_VOTING_ROUNDS = 2
+
+
 def fill_gaps(df: DataFrame, exclude=()) -> tuple[DataFrame, str]:
     """Numeric gaps by the chosen imputer, then text gaps with UNKNOWN."""
-    filled, method = I.impute_auto(df, exclude=exclude)
+    filled, method = I.impute_auto(
+        df, exclude=exclude, max_rounds=LOAD_ROUNDS, forest_trees=LOAD_FOREST_TREES, voting_rounds=LOAD_VOTING_ROUNDS
+    )
     return X.fill_categorical(filled), method
 
 

@@ -4,7 +4,7 @@ from hackney.operators import dimensions as D
 
 
 def test_extract_dimension_restores_input(spark):
-    rows = [("b",), ("a",), (None,), ("b",), ("A",), ("é",), ("é",)]
+    rows = [("b",), ("a",), (None,), ("b",), ("A",), ("\u00e9",), ("e\u0301",)]
     fact = spark.createDataFrame(rows, "name string").repartition(3)
     keyed, dim = D.extract_dimension(fact, "name", "name_id")
     got_dim = sorted((r["id"], r["name"]) for r in dim.collect())

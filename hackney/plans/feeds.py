@@ -136,7 +136,7 @@ def prepare(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 # stop after these rounds if not converged earlier.
 LOAD_ROUNDS = 5
 LOAD_FOREST_TREES = 20
-LOAD_VOTING_ROUNDS = 2
+LOAD_VOTING_ROUNDS = 1
 
 
 def fill_gaps(df: DataFrame, exclude=()) -> tuple[DataFrame, str]:
@@ -299,7 +299,9 @@ def write_trip_months(trips: DataFrame, location: str) -> DataFrame:
         trips.write.mode("overwrite").partitionBy("pickup_month").parquet(location)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(location)
+    # Read back with the written schema so the month stays text rather than
+    # whatever type partition inference would guess from the folder names.
+    return spark.read.schema(trips.schema).parquet(location)
 
 
 def load_trips(raw: DataFrame, service: str, out: str, profile: bool = True) -> tuple[DataFrame, dict]:

@@ -104,6 +104,32 @@ class PagedJsonSource(DataSource):
         return _PagedReader(fetcher, int(self.options.get("limit", PAGE_SIZE)), int(self.options.get("partitions", 8)))
 
 
+def merge_key_orders(sequences) -> list[str]:
+    """One field order consistent with every record's order (ties by name)."""
+    after: dict[str, set] = {}
+    for seq in sequences:
+        for k in seq:
+            after.setdefault(k, set())
+        for a, b in zip(seq, seq[1:]):
+            after[a].add(b)
+    indegree = {k: 0 for k in after}
+    for followers in after.values():
+        for b in followers:
+            indegree[b] += 1
+    ready = sorted(k for k, d in indegree.items() if d == 0)
+    out = []
+    while ready:
+        k = ready.pop(0)
+        out.append(k)
+        for b in sorted(after[k]):
+            indegree[b] -= 1
+            if indegree[b] == 0:
+                ready.append(b)
+        ready.sort()
+    # Inconsistent orders (a cycle) fall back to name order for the rest.
+    return out + sorted(k for k in after if k not in out)
+
+
 def scan_paged_json(spark: SparkSession, fetcher, limit: int = PAGE_SIZE, partitions: int | None = None) -> DataFrame:
     """Read every page of a paged JSON API into a DataFrame of text columns."""
     spark.dataSource.register(PagedJsonSource)
@@ -117,11 +143,11 @@ def scan_paged_json(spark: SparkSession, fetcher, limit: int = PAGE_SIZE, partit
         .load()
         .checkpoint(eager=True)
     )
-    # The union of field names is bounded by the record layout, not the
-    # data.  A field's largest position over all records is its place in a
-    # record that omits nothing before it, which restores the source order.
-    keys = raw.select(F.posexplode(F.json_object_keys("record")).alias("pos", "key"))
-    ordered = [r["key"] for r in keys.groupBy("key").agg(F.max("pos").alias("pos")).orderBy("pos", "key").collect()]
+    # Records differ only in which fields they omit, so the distinct key
+    # sequences are few (bounded by the record layout, not the data); merging
+    # them restores the source's field order.
+    sequences = [r[0] for r in raw.select(F.json_object_keys("record").alias("k")).distinct().collect()]
+    ordered = merge_key_orders(sequences)
     schema = StructType([StructField(n, StringType()) for n in ordered])
     parsed = raw.select(F.from_json("record", schema, {"primitivesAsString": "true"}).alias("r"))
     return parsed.select("r.*")

@@ -100,12 +100,13 @@ def read_latest_snapshot(spark: SparkSession, root: str, table: str) -> DataFram
 
 
 # Formats that keep every timestamp digit and every double bit through text.
+# NULL is written as the token \N so that an empty string (a quoted empty
+# field) reads back as an empty string.
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "nullValue": "",
-    "emptyValue": '""',
 }
 
 

@@ -85,11 +85,29 @@ def test_forest_laws(spark):
     x = rng.uniform(0, 10, 300)
     y = np.sin(x) * 5 + x
     hide = rng.random(300) < 0.2
-    rows = [(float(a), None if h else float(b)) for a, b, h in zip(x, y, hide)]
-    df = spark.createDataFrame(rows, "x double, y double")
-    out = I.impute_mice_forest(df, ["x", "y"], max_rounds=2, trees=10).toPandas()
+    rows = [(float(a), None if h else float(b), i) for i, (a, b, h) in enumerate(zip(x, y, hide))]
+    df = spark.createDataFrame(rows, "x double, y double, i int")
+    out = I.impute_mice_forest(df, ["x", "y"], max_rounds=2, trees=10).orderBy("i").toPandas()
     assert out["y"].notna().all()
     assert out["y"].between(y[~hide].min(), y[~hide].max()).all()
     err_forest = np.abs(out["y"].to_numpy()[hide] - y[hide]).mean()
     err_mean = np.abs(y[~hide].mean() - y[hide]).mean()
     assert err_forest < err_mean
+
+
+def test_approximate_knn_stays_close_to_exact(spark):
+    rng = np.random.default_rng(17)
+    base = rng.normal(size=(400, 1))
+    x = np.round(np.hstack([base, 2 * base + rng.normal(scale=0.3, size=(400, 1)), rng.normal(size=(400, 2))]), 2)
+    x[rng.random(x.shape) < 0.1] = np.nan
+    df = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in row) + (i,) for i, row in enumerate(x)],
+                               "a double, b double, c double, d double, i int")
+    cols = ["a", "b", "c", "d"]
+    exact = I.impute_knn(df, cols).orderBy("i").toPandas()[cols].to_numpy(dtype=float)
+    approx = I.impute_knn(df, cols, exact=False).orderBy("i").toPandas()[cols].to_numpy(dtype=float)
+    hidden = np.isnan(x)
+    for j in range(4):
+        rows = hidden[:, j]
+        lo, hi = np.nanmin(x[:, j]), np.nanmax(x[:, j])
+        assert (approx[rows, j] >= lo).all() and (approx[rows, j] <= hi).all()
+        assert np.abs(approx[rows, j] - exact[rows, j]).mean() <= 0.1 * np.nanstd(x[:, j], ddof=1)

@@ -14,7 +14,6 @@ id and lineage is cut after each round of the iterative methods.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -64,10 +63,6 @@ def _restore_types(original: DataFrame, filled: DataFrame, columns: Sequence[str
     return filled.select(*exprs)
 
 
-def _as_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast("double") for c in columns})
-
-
 def column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     """Count, mean, skewness, min, max and max |x| per column (one job)."""
     m = P.moments(df, columns).collect()
@@ -616,5 +611,5 @@ def impute_auto(
 
 __all__ = [
     "impute_simple", "impute_knn", "impute_mice_linear", "impute_mice_forest", "impute_mice_voting",
-    "choose_imputer", "impute_auto", "knn_fill_values", "chained_equations", "math",
+    "choose_imputer", "impute_auto", "knn_fill_values", "chained_equations",
 ]

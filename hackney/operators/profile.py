@@ -14,7 +14,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, FloatType, DoubleType, IntegralType, NumericType, StringType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, StringType
 
 from hackney.functions.order_stats import (
     cumulative_weights,
@@ -99,11 +99,6 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def _bounds(q1: F.Column, q3: F.Column, whisker: float):
-    iqr = q3 - q1
-    return q1 - F.lit(whisker) * iqr, q3 + F.lit(whisker) * iqr
-
-
 def _count_outside(df: DataFrame, fences: list) -> dict[str, int]:
     """Count values strictly outside each column's fences in one scan."""
     aggs = []

@@ -2,9 +2,9 @@
 lost-property registries.
 
 Each is one pass of filters and a partial-then-final aggregation.  The two
-"before and from a year" marts aggregate both sides in one pass with
-conditional counts and then pair the sides with a full outer join of the two
-small aggregates, never of the registry rows.
+"before and from a year" marts aggregate each side separately and pair the
+sides with a full outer join of the two small aggregates, never of the
+registry rows.
 """
 
 from __future__ import annotations
@@ -50,14 +50,6 @@ def fleet_model_years(vehicles: DataFrame) -> DataFrame:
     ).agg(F.count("vehicle_year").alias("num_of_versions_released"))
 
 
-def _before_after(df: DataFrame, key: str, year: int) -> DataFrame:
-    cert_year = F.year(_ts("certification_date"))
-    return df.groupBy(key).agg(
-        F.count(F.when(cert_year < year, 1)).alias("_before"),
-        F.count(F.when(cert_year >= year, 1)).alias("_after"),
-    )
-
-
 def suspensions_by_base(permits: DataFrame, good_code: str = "g", year: int = 2023) -> DataFrame:
     """Suspension cases per base name before and from ``year``.
 

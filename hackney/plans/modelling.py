@@ -8,7 +8,6 @@ dimension read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hackney.operators import dimensions as D
 from hackney.session import work_dir

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.functions.text import normalize_columns
-from hackney.plans import checks, explore, feeds, fleet, monthly, reports, trips
+from hackney.plans import checks, feeds, fleet, monthly, reports, trips
 from hackney.session import work_dir
 from hackney.sources.storage import export_snapshot, write_snapshot, write_table
 from hackney.sources.tables import TRIP_TABLES, REGISTRY_TABLES, REFERENCE_TABLES, register_views, read_table

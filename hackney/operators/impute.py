@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -124,8 +125,10 @@ def _distance(q: str, d: str, p: int) -> tuple[F.Column, F.Column]:
 
 
 def _grid_columns(stats: dict, columns: Sequence[str], limit: int = 3) -> list[str]:
+    """The most spread-out columns: distances are unscaled, so they dominate
+    distances and prune candidates best."""
     spread = [c for c in columns if stats[c]["n"] and stats[c]["std"] and stats[c]["std"] > 0]
-    spread.sort(key=lambda c: -stats[c]["n"])
+    spread.sort(key=lambda c: (-stats[c]["std"], -stats[c]["n"]))
     return spread[:limit]
 
 
@@ -195,6 +198,7 @@ def knn_fill_values(
     while True:
         if pending.isEmpty():
             break
+        log.info("neighbour search step: width %g (grid span %g)", width, span)
         final = width >= span
         cand, patterns = _candidates(pending, points, grid, width, stats, patterns)
         dist, m = _distance("_qf", "_df", p)
@@ -205,6 +209,7 @@ def knn_fill_values(
             .where(F.col("_m") > 0)
             .withColumn("_d", dist)
             .select(RID, "_col", "_y", "_d")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         cell = Window.partitionBy(RID, "_col")
         ranked = scored.withColumn("_rn", F.row_number().over(cell.orderBy("_d"))).withColumn(
@@ -234,6 +239,8 @@ def knn_fill_values(
             )
             .checkpoint(eager=True)
         )
+        scored.unpersist()
+        log.info("neighbour search step done: width %g", width)
         results.append(res.where("_settled").select(RID, "_col", "_fill"))
         if final:
             # Targets without any donor get no fill here.

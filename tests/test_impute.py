@@ -111,3 +111,17 @@ def test_approximate_knn_stays_close_to_exact(spark):
         lo, hi = np.nanmin(x[:, j]), np.nanmax(x[:, j])
         assert (approx[rows, j] >= lo).all() and (approx[rows, j] <= hi).all()
         assert np.abs(approx[rows, j] - exact[rows, j]).mean() <= 0.1 * np.nanstd(x[:, j], ddof=1)
+
+
+def test_voting_laws(spark):
+    rng = np.random.default_rng(4)
+    x = rng.uniform(0, 10, 120)
+    z = rng.uniform(0, 1, 120)
+    y = 2 * x + z
+    hide = rng.random(120) < 0.2
+    rows = [(float(a), float(c), None if h else float(b), i) for i, (a, c, b, h) in enumerate(zip(x, z, y, hide))]
+    df = spark.createDataFrame(rows, "x double, z double, y double, i int")
+    out = I.impute_mice_voting(df, ["x", "z", "y"], max_rounds=1, trees=5, k=3).orderBy("i").toPandas()
+    assert out["y"].notna().all()
+    assert out["y"].between(y[~hide].min(), y[~hide].max()).all()
+    np.testing.assert_array_equal(out["y"].to_numpy()[~hide], y[~hide])

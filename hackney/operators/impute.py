@@ -347,18 +347,20 @@ def _visit_order(base: DataFrame, columns: Sequence[str]) -> list[str]:
     return sorted(with_nulls, key=lambda c: (nulls[c], columns.index(c)))
 
 
-def _ols(state: DataFrame, target: str, predictors: Sequence[str]) -> tuple[float, np.ndarray]:
+def _ols(state: DataFrame, target: str, predictors: Sequence[str], extra=()) -> tuple[float, np.ndarray, list]:
     """Least squares with intercept from the normal equations, accumulated in
-    one aggregation over the rows where ``target`` was observed."""
+    one aggregation over the rows where ``target`` was observed.  ``extra``
+    aggregates over all rows are evaluated in the same job and returned."""
     xs = [F.lit(1.0)] + [F.col(c) for c in predictors]
-    obs = state.where(~F.col(f"_miss_{target}"))
+    observed = ~F.col(f"_miss_{target}")
     aggs = []
     n = len(xs)
     for i in range(n):
         for j in range(i, n):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"a{i}_{j}"))
-        aggs.append(F.sum(xs[i] * F.col(target)).alias(f"b{i}"))
-    row = obs.agg(*aggs).first()
+            aggs.append(F.sum(F.when(observed, xs[i] * xs[j])).alias(f"a{i}_{j}"))
+        aggs.append(F.sum(F.when(observed, xs[i] * F.col(target))).alias(f"b{i}"))
+    aggs += [e.alias(f"x{k}") for k, e in enumerate(extra)]
+    row = state.agg(*aggs).first()
     a = np.zeros((n, n))
     b = np.zeros(n)
     for i in range(n):
@@ -366,7 +368,7 @@ def _ols(state: DataFrame, target: str, predictors: Sequence[str]) -> tuple[floa
             a[i, j] = a[j, i] = row[f"a{i}_{j}"] or 0.0
         b[i] = row[f"b{i}"] or 0.0
     coef = np.linalg.lstsq(a, b, rcond=None)[0]
-    return float(coef[0]), coef[1:]
+    return float(coef[0]), coef[1:], [row[f"x{k}"] for k in range(len(extra))]
 
 
 def _linear_predictor(predictors, intercept, coefs) -> F.Column:
@@ -376,23 +378,29 @@ def _linear_predictor(predictors, intercept, coefs) -> F.Column:
     return expr
 
 
+CHECKPOINT_EVERY = 1
+
+
 def chained_equations(
     df: DataFrame,
     columns: Sequence[str],
     fit_predict,
     max_rounds: int = MAX_ROUNDS,
     tolerance: float = TOLERANCE,
-    clip: bool = False,
 ) -> tuple[DataFrame, int]:
     """Run chained-equation rounds and return the filled frame and the number
     of rounds.
 
     Starts from column means; each round visits the columns with NULLs from
     fewest to most NULLs (ties in column order) and replaces their originally
-    NULL cells with ``fit_predict(state, target, predictors)``, a Column
-    computed from the current values.  Stops after the first round whose
-    largest per-row sum of absolute changes is below ``tolerance`` times the
-    largest absolute observed value, or after ``max_rounds``.
+    NULL cells with the prediction of ``fit_predict(state, target,
+    predictors, extra)``, which returns a Column computed from the current
+    values and the values of the ``extra`` aggregates it evaluated in the
+    same job.  Stops after the first round whose largest per-row sum of
+    absolute changes is below ``tolerance`` times the largest absolute
+    observed value, or after ``max_rounds``.  A round's change is measured in
+    the same job as the next round's first fit, and lineage is cut every few
+    rounds.
     """
     columns = list(columns)
     base = with_row_ids(df)
@@ -406,29 +414,35 @@ def chained_equations(
     state = base.withColumns({f"_miss_{c}": F.col(c).isNull() for c in used})
     state = state.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(stats[c]["mean"])) for c in used})
     state = state.checkpoint(eager=True)
+    change = reduce(lambda a, b: a + b, [F.abs(F.col(c) - F.col(f"_prev_{c}")) for c in order])
     rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        state = state.withColumns({f"_prev_{c}": F.col(c) for c in order})
-        for target in order:
+    converged = False
+    for rounds in range(1, max_rounds + 2):
+        for i, target in enumerate(order):
             predictors = [c for c in used if c != target]
-            pred = fit_predict(state, target, predictors)
-            if clip:
-                pred = F.least(F.greatest(pred, F.lit(stats[target]["min"])), F.lit(stats[target]["max"]))
+            measure = i == 0 and rounds > 1
+            pred, extra = fit_predict(state, target, predictors, [F.max(change)] if measure else [])
+            if measure:
+                largest = extra[0] or 0.0
+                log.info("chained equations round %d: largest change %g (limit %g)", rounds - 1, largest, limit)
+                if largest < limit or rounds > max_rounds:
+                    converged = True
+                    break
+            if i == 0:
+                state = state.withColumns({f"_prev_{c}": F.col(c) for c in order})
             state = state.withColumn(target, F.when(F.col(f"_miss_{target}"), pred).otherwise(F.col(target)))
-        state = state.checkpoint(eager=True)
-        change = reduce(lambda a, b: a + b, [F.abs(F.col(c) - F.col(f"_prev_{c}")) for c in order])
-        largest = state.agg(F.max(change)).first()[0] or 0.0
-        state = state.drop(*[f"_prev_{c}" for c in order])
-        log.info("chained equations round %d: largest change %g (limit %g)", rounds, largest, limit)
-        if largest < limit:
+        if converged:
+            rounds -= 1
             break
-    out = state.drop(RID, *[f"_miss_{c}" for c in used])
+        if rounds % CHECKPOINT_EVERY == 0:
+            state = state.checkpoint(eager=True)
+    out = state.drop(RID, *[f"_miss_{c}" for c in used], *[f"_prev_{c}" for c in order])
     return _restore_types(df, out, used), rounds
 
 
-def linear_fit_predict(state: DataFrame, target: str, predictors: Sequence[str]) -> F.Column:
-    intercept, coefs = _ols(state, target, predictors)
-    return _linear_predictor(predictors, intercept, coefs)
+def linear_fit_predict(state: DataFrame, target: str, predictors: Sequence[str], extra=()) -> tuple[F.Column, list]:
+    intercept, coefs, values = _ols(state, target, predictors, extra)
+    return _linear_predictor(predictors, intercept, coefs), values
 
 
 def impute_mice_linear(df: DataFrame, columns: Sequence[str], max_rounds: int = MAX_ROUNDS) -> DataFrame:

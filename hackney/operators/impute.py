@@ -25,6 +25,7 @@ from pyspark.sql.types import IntegralType
 
 from hackney.functions.order_stats import exact_medians
 from hackney.operators import profile as P
+from hackney.session import materialize
 
 log = logging.getLogger("hackney.impute")
 
@@ -248,7 +249,7 @@ def knn_fill_values(
             results.append(missing.withColumn("_fill", F.lit(None).cast("double")))
             break
         settled = res.where("_settled").select(RID, "_col")
-        pending = pending.join(settled, [RID, "_col"], "left_anti").checkpoint(eager=True)
+        pending = materialize(pending.join(settled, [RID, "_col"], "left_anti"), "neighbour_search")
         width *= GROWTH
     if not results:
         return spark.createDataFrame([], f"{RID} bigint, _col string, _fill double")
@@ -496,7 +497,7 @@ def chained_equations_frames(
         for target in order:
             predictors = [c for c in used if c != target]
             preds = predict_rows(state, target, predictors)
-            state = _joined_prediction(state, target, preds).checkpoint(eager=True)
+            state = materialize(_joined_prediction(state, target, preds), "imputation_state")
         change = reduce(lambda a, b: a + b, [F.abs(F.col(c) - F.col(f"_prev_{c}")) for c in order])
         largest = state.agg(F.max(change)).first()[0] or 0.0
         state = state.drop(*[f"_prev_{c}" for c in order])

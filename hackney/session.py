@@ -77,3 +77,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = _strip_uuid_leaf(ensure_checkpoint_dir(spark))
     return f"{base.rstrip('/')}/hackney-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a table in fresh shared storage and read it back.
+
+    Like a checkpoint this cuts lineage and survives executor loss, and the
+    re-read table's size estimate comes from its files, so repeated joins of
+    an iteratively rebuilt frame do not compound the planner's estimates."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

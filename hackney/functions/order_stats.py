@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hackney.session import ensure_checkpoint_dir
+
 GROUP = "_grp"
 
 
@@ -36,6 +38,7 @@ def cumulative_weights(
     Rows must be unique on ``group_cols + order_cols``.  Ordering is ascending
     with NULL first, strings in binary order.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     group_cols, order_cols = list(group_cols), list(order_cols)
     if not group_cols:
         df = df.withColumn(GROUP, F.lit(0))

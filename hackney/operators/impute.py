@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegralType
 
 from hackney.functions.order_stats import exact_medians
 from hackney.operators import profile as P
-from hackney.session import materialize
+from hackney.session import ensure_checkpoint_dir, materialize
 
 log = logging.getLogger("hackney.impute")
 
@@ -41,6 +41,7 @@ TOLERANCE = 1e-3
 
 def with_row_ids(df: DataFrame) -> DataFrame:
     """Number rows once and pin the numbering with a checkpoint."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.withColumn(RID, F.monotonically_increasing_id()).checkpoint(eager=True)
 
 

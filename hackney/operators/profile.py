@@ -23,6 +23,7 @@ from hackney.functions.order_stats import (
     long_values,
 )
 from hackney.functions.text import numeric_columns
+from hackney.session import ensure_checkpoint_dir
 
 HIGH_CORRELATION = 0.5
 
@@ -244,6 +245,7 @@ def spearman_pairs(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     Identical (a, b) rows are collapsed before any shuffle; ranks come from
     value counts numbered over range partitions.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     columns = list(columns or numeric_columns(df))
     pairs = list(combinations(columns, 2))
     stacked = df.select(

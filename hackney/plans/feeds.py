@@ -20,7 +20,7 @@ from hackney.functions import text as X
 from hackney.operators import dimensions as D
 from hackney.operators import impute as I
 from hackney.operators import profile as P
-from hackney.session import work_dir
+from hackney.session import ensure_checkpoint_dir, work_dir
 from hackney.sources.monthly import read_monthly
 from hackney.sources.storage import write_snapshot, write_table
 from hackney.sources.tables import read_table, table_path
@@ -175,6 +175,7 @@ def extract_all(df: DataFrame, spec: FeedSpec) -> tuple[DataFrame, dict]:
 def run_feed(raw: DataFrame, spec: FeedSpec, out: str | None = None, snapshot_root: str | None = None,
              profile: bool = True) -> FeedResult:
     """Run one feed end to end; write under ``out`` when given."""
+    ensure_checkpoint_dir(raw.sparkSession)
     df = prepare(raw, spec)
     method = "none"
     if spec.fill:

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hackney.session import ensure_checkpoint_dir
+
 PAGE_SIZE = 1000
 
 
@@ -132,6 +134,7 @@ def merge_key_orders(sequences) -> list[str]:
 
 def scan_paged_json(spark: SparkSession, fetcher, limit: int = PAGE_SIZE, partitions: int | None = None) -> DataFrame:
     """Read every page of a paged JSON API into a DataFrame of text columns."""
+    ensure_checkpoint_dir(spark)
     spark.dataSource.register(PagedJsonSource)
     packed = base64.b64encode(cloudpickle.dumps(fetcher)).decode("ascii")
     n = partitions or spark.sparkContext.defaultParallelism

@@ -34,7 +34,8 @@ class Packer:
 
     def add(self, doc_id, start: int, doc_tokens: int, ids: bytes):
         """Place a document's ids; gives the rows of every window that this fills."""
-        while ids:
+        ids = memoryview(ids)
+        while len(ids):
             size = len(ids) // 4
             fitting = [w for w in self.windows if w[0] >= size]
             if fitting:
@@ -46,7 +47,7 @@ class Packer:
             else:
                 window = min(self.windows, key=lambda w: w[0])
             took = min(size, window[0])
-            window[1].append((doc_id, start, doc_tokens, ids[:4 * took]))
+            window[1].append((doc_id, start, doc_tokens, bytes(ids[:4 * took])))
             window[0] -= took
             start, ids = start + took, ids[4 * took:]
             if not window[0]:
@@ -107,7 +108,7 @@ def pack(docs: DataFrame, path: str, end_id: int = 0, length: int = LENGTH, open
             yield _table(rows, kinds)
 
     def merge_round(number: int):
-        def merge(key, table: pa.Table) -> pa.Table:
+        def merge(key, table):
             kinds = _arrow_schema(table.schema.field("doc_id").type)
             packer, rows = Packer(key[0].as_py(), length, 1, number << 56), []
             for r in table.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist():

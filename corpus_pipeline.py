@@ -7,11 +7,17 @@ next one starts, so a lost executor costs no finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hackney.llm import exact_dedup, mixing, near_dedup
+from hackney.llm import exact_dedup, mixing, near_dedup, packing, quality
 from hackney.llm.common import documents
+from hackney.llm.subwords import tokenizer_path
 from hackney.session import materialize
+from hackney.sources.tables import read_table
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
+    return quality.rate_documents(docs, read_table(spark, sf_dir, "labels")).where("kept").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +37,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.training_order(docs)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenise the documents and pack them into sequences; one row per piece of a document."""
+    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"))
+
+
 STAGES = [
+    ("quality", keep_good),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
     ("source mix", mix_sources),
+    ("packing", pack_sequences),
 ]
 
 

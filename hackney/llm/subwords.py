@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -46,6 +47,13 @@ class PieceMemory(dict):
         return (self.compute(first) if first else b"") + b"".join(map(self.__getitem__, rest))
 
 
+def byte_names() -> dict[str, int]:
+    """The characters under which a byte-level vocabulary lists the 256 bytes."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class TokenIds(PieceMemory):
     """Ids as little-endian unsigned 32-bit integers, without added special tokens."""
 
@@ -54,8 +62,34 @@ class TokenIds(PieceMemory):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        # A word of Latin letters goes straight to the merges if the vocabulary treats it as one
+        # unit, and a mark after it as another; the library's way through a text costs more.
+        self.lead = {("\u0120ab",): "\u0120", ("ab",): ""}.get(self.units(" ab"))
+        self.folds = self.units("AB") == ("ab",)
+        if self.units(" ab,.") != (*self.units(" ab"), ",."):
+            self.lead = None
+        self.names = {byte: name for name, byte in byte_names().items()}
+        self.marks = {mark: self.encoded("a" + mark)[4 * len(self.tokenizer.encode("a", add_special_tokens=False).ids):] for mark in ",."}
+
+    def units(self, text: str) -> tuple[str, ...]:
+        """The units within which the vocabulary merges."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return tuple(unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def compute(self, piece: str) -> bytes:
+        if self.lead is not None and piece[0] == " ":
+            if piece[-1] in self.marks and piece[1:-1].isalpha():
+                return self[piece[1:-1]] + self.marks[piece[-1]]
+            word = piece[1:]
+            if word.isalpha() and (word.isascii() or max(word) <= "\xff"):
+                word = word.lower() if self.folds else word
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(self.names)
+                return array("I", [token.id for token in self.tokenizer.model.tokenize(self.lead + word)]).tobytes()
+        return self.encoded(piece)
+
+    def encoded(self, piece: str) -> bytes:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
 

@@ -15,20 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.llm.common import documents, id_and_text, slices
-from hackney.llm.subwords import BLANK, PIECE, REMEMBERED, PieceMemory, tokenizer_path
+from hackney.llm.subwords import BLANK, PIECE, REMEMBERED, PieceMemory, byte_names, tokenizer_path
 
 # How a byte-level vocabulary cuts text before merging, and the endings it cuts off first.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ENDINGS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 # After letters, each of these is a token of its own.
 MARKS, ONE_MORE = ",.", b"\x01"
-
-
-def byte_names() -> dict[str, int]:
-    """The characters under which a byte-level vocabulary lists the 256 bytes."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+# Words with the same first bytes share the counts of these.
+STEM = 6
 
 
 class PrefixCounts(PieceMemory):
@@ -60,6 +55,7 @@ class PrefixCounts(PieceMemory):
         self.longest = max(map(len, self.vocabulary))
         self.word = regex.compile(WORD)
         self.blanks = re.compile(f"^[{BLANK}]+")
+        self.stems: dict[bytes, tuple[list, list]] = {}
         self.follows: dict[tuple[bytes, bytes], bool] = {}
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
@@ -101,14 +97,19 @@ class PrefixCounts(PieceMemory):
 
     def word_counts(self, word: bytes) -> list[int]:
         """Tokens in each prefix of one word, from the empty prefix on."""
-        last, count = [b""], [0]
-        for end in range(1, len(word) + 1):
+        stem = word[:STEM]
+        last, count = map(list, self.stems.get(stem, ([b""], [0])))
+        for end in range(len(last), len(word) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = word[start:end]
                 if token in self.vocabulary and (not start or self.can_follow(last[start], token)):
                     last.append(token)
                     count.append(count[start] + 1)
                     break
+            if end == STEM:
+                self.stems[stem] = last[:], count[:]
+        if len(self.stems) >= REMEMBERED // 4:
+            self.stems.clear()
         return count
 
     def plain_counts(self, piece: str) -> list[int]:

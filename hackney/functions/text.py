@@ -53,16 +53,20 @@ def normalize_columns(df: DataFrame, overrides: Mapping[str, str] | None = None)
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast the listed columns strictly and keep the rest in place.
 
-    Casts run under ANSI semantics, so text that is not a valid value of the
-    target type fails the job instead of silently becoming NULL.  Entries for
-    columns the table lacks are ignored.
+    Text that is not a valid value of the target type fails the job, whatever
+    the session's ANSI setting, instead of silently becoming NULL.  Entries
+    for columns the table lacks are ignored.
     """
     present = {c: t for c, t in types.items() if c in df.columns}
     if not present:
         return df
-    return df.select(
-        *[F.col(c).cast(present[c]).alias(c) if c in present else F.col(c) for c in df.columns]
-    )
+
+    def strict(c: str) -> Column:
+        cast = F.col(c).try_cast(present[c])
+        refused = F.raise_error(F.concat(F.lit(f"{c} is no {present[c]}: "), F.col(c).cast("string")))
+        return F.when(F.col(c).isNotNull() & cast.isNull(), refused).otherwise(cast).alias(c)
+
+    return df.select(*[strict(c) if c in present else F.col(c) for c in df.columns])
 
 
 def clean_numeric_text(c: Column | str) -> Column:

@@ -190,8 +190,16 @@ def iqr_outliers_approx(
     exact outlier counts against the reported fences.  One aggregation for
     the quartiles, one scan for the counts."""
     columns = list(columns or numeric_columns(df))
+    sizes = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+
+    def middle(n: int, quartile: float) -> float:
+        # Asks for the middle of the wanted rank's share, which matters for few values.
+        return (round((n - 1) * quartile) + 0.5) / n if n else quartile
+
     aggs = [
-        F.percentile_approx(F.col(f"`{c}`").cast("double"), [0.25, 0.75], accuracy).alias(f"q{i}")
+        F.percentile_approx(
+            F.col(f"`{c}`").cast("double"), [middle(sizes[i], 0.25), middle(sizes[i], 0.75)], accuracy
+        ).alias(f"q{i}")
         for i, c in enumerate(columns)
     ]
     row = df.agg(*aggs).first()

@@ -5,24 +5,26 @@ normalise names, clean formatted numbers and clock texts, cast strictly,
 fill numeric gaps with the automatically chosen imputer and text gaps with
 ``UNKNOWN``, profile the result, extract dimensions, then write the fact,
 its dimensions and dated, versioned snapshots.  Trip feeds instead append
-``pickup_month`` and overwrite only the months they bring.
+``pickup_month`` and replace only what the same delivery brought before.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hackney.functions import text as X
 from hackney.operators import dimensions as D
 from hackney.operators import impute as I
 from hackney.operators import profile as P
-from hackney.session import ensure_checkpoint_dir, work_dir
+from hackney.session import ensure_checkpoint_dir, materialize, work_dir
 from hackney.sources.monthly import read_monthly
-from hackney.sources.storage import write_snapshot, write_table
+from hackney.sources.storage import list_folders, path_exists, write_snapshot, write_table
 from hackney.sources.tables import read_table, table_path
 
 log = logging.getLogger("hackney.feeds")
@@ -111,6 +113,7 @@ MONTHLY_REPORT = FeedSpec(
 
 ZONES = FeedSpec("taxi_zone_lookup")
 AIR_QUALITY = FeedSpec("hourly_monitoring")
+NEIGHBORHOOD_SHAPES = FeedSpec("ny_nta", casts={"shape_leng": "double", "shape_area": "double"}, fill=False)
 GEOMETRY = FeedSpec("taxi_zone_geo", casts={"shape_leng": "double", "shape_area": "double"}, fill=False)
 METER_SHOPS = FeedSpec("shl_meter_shops", clocks={"time": "hhmm"}, casts={"date": "timestamp_ntz"})
 DRIVER_APPLICATIONS = FeedSpec(
@@ -132,18 +135,9 @@ def prepare(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return df
 
 
-# Limits for the iterative imputers inside routine loads: chained equations
-# stop after these rounds if not converged earlier.
-LOAD_ROUNDS = 5
-LOAD_FOREST_TREES = 20
-LOAD_VOTING_ROUNDS = 1
-
-
 def fill_gaps(df: DataFrame, exclude=()) -> tuple[DataFrame, str]:
     """Numeric gaps by the chosen imputer, then text gaps with UNKNOWN."""
-    filled, method = I.impute_auto(
-        df, exclude=exclude, max_rounds=LOAD_ROUNDS, forest_trees=LOAD_FOREST_TREES, voting_rounds=LOAD_VOTING_ROUNDS
-    )
+    filled, method = I.impute_auto(df, exclude=exclude)
     return X.fill_categorical(filled), method
 
 
@@ -253,6 +247,10 @@ def load_geometry(spark: SparkSession, root: str) -> DataFrame:
     return _job(spark, root, GEOMETRY).fact
 
 
+def load_neighborhood_shapes(spark: SparkSession, root: str) -> DataFrame:
+    return _job(spark, root, NEIGHBORHOOD_SHAPES).fact
+
+
 def load_air_quality(spark: SparkSession, root: str) -> DataFrame:
     result = _job(spark, root, AIR_QUALITY)
     log.warning("air quality readings filled by the %s imputer", result.method)
@@ -290,41 +288,61 @@ def prepare_trips(raw: DataFrame, service: str) -> DataFrame:
     return df.withColumn("pickup_month", F.date_format(TRIP_TIMESTAMPS[service], "yyyy-MM"))
 
 
-def write_trip_months(trips: DataFrame, location: str) -> DataFrame:
-    """Write trips partitioned by pickup month, replacing only the months
-    present in ``trips`` (dynamic partition overwrite)."""
-    spark = trips.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        trips.write.mode("overwrite").partitionBy("pickup_month").parquet(location)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    # Read back with the written schema so the month stays text rather than
-    # whatever type partition inference would guess from the folder names.
-    return spark.read.schema(trips.schema).parquet(location)
-
-
-def load_trips(raw: DataFrame, service: str, out: str, profile: bool = True) -> tuple[DataFrame, dict]:
-    """Load one batch of trip files of a service; returns (trip table, code
-    tables).  Rows are kept as delivered: nothing is dropped or filled."""
+def write_trip_delivery(trips: DataFrame, location: str, delivery: str) -> None:
+    """Write one delivery of trips, partitioned by pickup month, in place of the
+    same delivery's earlier rows.  Stray trips of other months stay with the
+    delivery that brought them, so no load touches another one's rows."""
+    trips.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(
+        f"{location}/delivery={delivery}")
+
+
+def read_trip_table(spark: SparkSession, location: str) -> DataFrame:
+    """All deliveries of a service as one table.
+
+    Deliveries are read by their own schema and united by column name; a type
+    that drifted between them widens (bigint and double become double)."""
+    groups: dict[str, tuple] = {}
+    for path in sorted(list_folders(spark, location)):
+        path = f"{location}/{path}"
+        schema = spark.read.parquet(path).schema
+        # Partition inference would guess a type for the month; it is text.
+        schema = StructType([f if f.name != "pickup_month" else StructField(f.name, StringType()) for f in schema])
+        groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    frames = [spark.read.schema(schema).option("basePath", location).parquet(*paths).drop("delivery") for schema, paths in groups.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def update_code_table(trips: DataFrame, name: str, column: str, location: str) -> DataFrame:
+    """Add the codes of a load to a code table; codes of earlier loads stay."""
+    seen = trips.select(F.col(column).cast("double").alias(column)).distinct()
+    if path_exists(trips.sparkSession, location):
+        earlier = trips.sparkSession.read.parquet(location)
+        seen = seen.union(earlier.select(F.col(earlier.columns[0]).cast("double")))
+    return write_table(D.backfill_dimension(trips.sparkSession, name, materialize(seen, "codes"), column), location)
+
+
+def load_trips(raw: DataFrame, service: str, out: str, delivery: str, profile: bool = True) -> tuple[DataFrame, dict]:
+    """Load one delivery of trip files of a service; returns (trip table, code
+    tables).  Rows are kept as delivered: nothing is dropped or filled.  A
+    delivery loaded again replaces its own rows only."""
     spark = raw.sparkSession
     trips = prepare_trips(raw, service)
+    location = f"{out}/tables/{service}_trips"
+    write_trip_delivery(trips, location, delivery)
     codes = {
-        name: write_table(D.backfill_dimension(spark, name, trips, column), f"{out}/tables/{name}")
+        name: update_code_table(trips, name, column, f"{out}/tables/{name}")
         for name, column in TRIP_CODE_TABLES[service]
     }
     if profile:
         profile_load(trips.drop("pickup_month"), f"{service}_trips")
-    table = write_trip_months(trips, f"{out}/tables/{service}_trips")
     write_snapshot(trips, f"{out}/snapshots", f"{service}_trips")
-    return table, codes
+    return read_trip_table(spark, location), codes
 
 
 def _trip_job(spark: SparkSession, root: str, service: str) -> DataFrame:
-    out = work_dir(spark, f"{service}_trips")
-    raw = read_monthly(spark, [table_path(root, f"{service}_trips")])
-    return load_trips(raw, service, out)[0]
+    name = f"{service}_trips"
+    raw = read_monthly(spark, [table_path(root, name)])
+    return load_trips(raw, service, work_dir(spark, name), name)[0]
 
 
 def load_yellow_trips(spark: SparkSession, root: str) -> DataFrame:

@@ -60,9 +60,10 @@ def fare_per_trip(report: DataFrame, classes=CLASS_WORDS) -> DataFrame:
 
 
 def availability_ratio(report: DataFrame, classes=CLASS_WORDS) -> DataFrame:
-    """Per class, 100 times the mean of monthly on-road / total ratios."""
+    """Per class, 100 times the mean of monthly on-road / total ratios; null for a class without any."""
     ratio = F.try_divide(_number("vehicles_per_day"), F.when(_number("unique_vehicles") != 0, _number("unique_vehicles")))
-    return with_class(report, classes).groupBy("class").agg((F.avg(ratio) * 100).alias("availability_pct"))
+    found = with_class(report, classes).groupBy("class").agg((F.avg(ratio) * 100).alias("availability_pct"))
+    return report.sparkSession.createDataFrame([(c,) for c in classes], "class string").join(found, "class", "left")
 
 
 def _monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +116,6 @@ FROM data_reports_monthly m JOIN {_CLASSES_SQL} c ON contains(m.license_class, c
 AVAILABILITY_RATIO_SQL = f"""
 SELECT c.class, 100 * avg({_clean_sql('vehicles_per_day')} / nullif({_clean_sql('unique_vehicles')}, 0))
        AS availability_pct
-FROM data_reports_monthly m JOIN {_CLASSES_SQL} c ON contains(m.license_class, c.class)
+FROM data_reports_monthly m RIGHT JOIN {_CLASSES_SQL} c ON contains(m.license_class, c.class)
 GROUP BY c.class
 """

@@ -32,10 +32,10 @@ def scan_jdbc(
         url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table_or_query} b) bounds",
         properties=props,
     ).first()
-    if bounds is None or bounds["LO"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table_or_query, properties=props)
     return spark.read.jdbc(
-        url, table_or_query, column=partition_column, lowerBound=int(bounds["LO"]), upperBound=int(bounds["HI"]) + 1,
+        url, table_or_query, column=partition_column, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
         numPartitions=num_partitions, properties=props,
     )
 
@@ -54,13 +54,9 @@ def write_jdbc(
     ``skip_if_not_empty`` leaves a table that already has rows alone."""
     spark = df.sparkSession
     props = dict(properties or {})
-    if skip_if_not_empty:
-        try:
-            if spark.read.jdbc(url, f"(SELECT 1 AS one FROM {table} FETCH FIRST 1 ROWS ONLY) probe",
-                               properties=props).count():
-                return
-        except Exception:
-            pass
+    if skip_if_not_empty and _table_exists(spark, url, props, table):
+        if not spark.read.jdbc(url, table, properties=props).isEmpty():
+            return
     writer = df.limit(0).write if schema_only else df.write
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
@@ -69,12 +65,28 @@ def write_jdbc(
         _execute(spark, url, props, f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(primary_key)})")
 
 
-def _execute(spark: SparkSession, url: str, props: dict, statement: str) -> None:
+def _connect(spark: SparkSession, url: str, props: dict):
     jvm = spark.sparkContext._jvm
     info = jvm.java.util.Properties()
     for k, v in props.items():
         info.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, info)
+    return jvm.java.sql.DriverManager.getConnection(url, info)
+
+
+def _table_exists(spark: SparkSession, url: str, props: dict, table: str) -> bool:
+    """Ask the database's catalogue; a failing connection raises."""
+    *schema, name = table.replace('"', "").split(".")
+    conn = _connect(spark, url, props)
+    try:
+        catalogue = conn.getMetaData()
+        return any(catalogue.getTables(None, schema[-1] if schema else None, n, None).next()
+                   for n in {name, name.lower(), name.upper()})
+    finally:
+        conn.close()
+
+
+def _execute(spark: SparkSession, url: str, props: dict, statement: str) -> None:
+    conn = _connect(spark, url, props)
     try:
         stmt = conn.createStatement()
         stmt.execute(statement)

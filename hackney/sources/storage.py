@@ -26,14 +26,14 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def list_folders(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -54,15 +54,15 @@ def snapshot_versions(spark: SparkSession, root: str, table: str, completed_only
     """(date, version) of every snapshot of ``table``, oldest version first."""
     base = f"{root.rstrip('/')}/{table}"
     found = []
-    for d in _list_dirs(spark, base):
+    for d in list_folders(spark, base):
         m = _DATE_DIR.match(d)
         if not m:
             continue
-        for v in _list_dirs(spark, f"{base}/{d}"):
+        for v in list_folders(spark, f"{base}/{d}"):
             mv = _VERSION_DIR.match(v)
             if not mv:
                 continue
-            if completed_only and not _exists(spark, f"{base}/{d}/{v}/{SUCCESS_MARKER}"):
+            if completed_only and not path_exists(spark, f"{base}/{d}/{v}/{SUCCESS_MARKER}"):
                 continue
             found.append((m.group(1), int(mv.group(1))))
     return sorted(found, key=lambda dv: (dv[1], dv[0]))
@@ -105,6 +105,11 @@ def read_latest_snapshot(spark: SparkSession, root: str, table: str) -> DataFram
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
+    # Quotes are doubled, blanks and line breaks inside a text are kept.
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -128,3 +133,14 @@ def export_snapshot(spark: SparkSession, root: str, table: str, location: str, f
         return read_csv_export(spark, location, latest.schema)
     latest.write.mode("overwrite").parquet(location)
     return spark.read.parquet(location)
+
+
+def publish(df: DataFrame, location: str, fmt: str) -> None:
+    """Publish a result as ``parquet``, headed ``csv`` or ``json``."""
+    options = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}.get(fmt, {})
+    df.write.mode("overwrite").options(**options).format(fmt).save(location)
+
+
+def read_published(spark: SparkSession, location: str, fmt: str, schema: StructType) -> DataFrame:
+    """Read a published result back with the types it was published with."""
+    return spark.read.options(**(CSV_OPTIONS if fmt == "csv" else {})).schema(schema).format(fmt).load(location)

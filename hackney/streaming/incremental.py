@@ -1,54 +1,45 @@
 """Exactly-once incremental loading of newly arrived trip files.
 
-A Structured Streaming file source watches the landing folder; the file sink
-writes each micro-batch into the pickup-month partitions of the trip table.
-Both keep their progress in the checkpoint folder: the source records which
-files each batch consumed, and the sink commits a batch's files to its
-metadata log only once.  A stopped or failed run therefore resumes where it
-left off, a file already consumed is never loaded again, and readers of the
-table see only committed files.  ``trigger(availableNow=True)`` processes
-everything that has arrived and then stops, so the job can run on a schedule.
+A Structured Streaming file source watches the landing folder and records in
+its checkpoint which files each batch took.  Every file is read by its own
+schema, since types drift between months, and becomes a delivery of its own
+in the trip table that batch loads share.  A batch that is repeated after a
+stop replaces the deliveries it had begun, so no row is lost or doubled.
+``trigger(availableNow=True)`` processes everything that has arrived and then
+stops, so the job can run on a schedule.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hackney.functions.text import column_name_mapping
+from hackney.plans.feeds import load_trips, read_trip_table
+from hackney.sources.monthly import read_monthly
+
 
+def delivery_name(path: str) -> str:
+    """A folder name for a landed file: its own name and a digest of its path."""
+    name = path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
+    return f"{name}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
-def trip_stream(spark: SparkSession, landing: str, schema: StructType, pickup_column: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of landed trip files with normalised names and pickup month.
 
-    The stream schema is fixed; months whose types drifted must be loaded
-    through the batch reader, which widens them."""
-    reader = spark.readStream.schema(schema).format("parquet")
+def load_new_trip_files(spark: SparkSession, landing: str, out: str, checkpoint: str, service: str = "yellow",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load every trip file that arrived in ``landing`` since the last run,
+    exactly once, into the service's table below ``out``; returns the table."""
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary").option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(landing)
-    mapping = column_name_mapping(raw.columns)
-    renamed = raw.select(*[F.col(f"`{c}`").alias(mapping[c]) for c in raw.columns])
-    return renamed.withColumn("pickup_month", F.date_format(mapping.get(pickup_column, pickup_column), "yyyy-MM"))
-
-
-def load_new_trip_files(spark: SparkSession, landing: str, table: str, checkpoint: str, schema: StructType,
-                        pickup_column: str = "tpep_pickup_datetime", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load every trip file that arrived since the last run, exactly once,
-    into ``table`` (Parquet partitioned by pickup month); returns the table."""
-    stream = trip_stream(spark, landing, schema, pickup_column, max_files_per_trigger)
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("pickup_month")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+
+    def load(arrived: DataFrame, _batch: int) -> None:
+        for (path,) in arrived.collect():
+            load_trips(read_monthly(spark, [path]), service, out, delivery_name(path), profile=False)
+
+    # Only the paths are read here, never the files' content.
+    query = (reader.load(landing).select("path").writeStream.foreachBatch(load)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.parquet(table)
+    return read_trip_table(spark, f"{out}/tables/{service}_trips")

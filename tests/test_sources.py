@@ -1,3 +1,4 @@
+from datetime import datetime
 import datetime as dt
 import json
 import os
@@ -5,6 +6,7 @@ import tempfile
 
 from hackney.sources import monthly, storage
 from hackney.sources.paged_json import FilePageFetcher, scan_paged_json
+from hackney.sources.storage import publish, read_published
 from hackney.streaming.incremental import load_new_trip_files
 
 
@@ -72,17 +74,24 @@ def test_paged_json_missing_page_fails(spark):
     raise AssertionError("a missing page must fail the scan")
 
 
-def test_stream_loads_each_file_once(spark):
-    root = _scratch()
-    t = dt.datetime(2023, 1, 5)
-    schema = "tpep_pickup_datetime timestamp_ntz, VendorID bigint"
-    spark.createDataFrame([(t, 1), (t, 1)], schema).write.parquet(f"{root}/landing/a")
-    args = (f"{root}/landing/a", f"{root}/table", f"{root}/ckpt", spark.createDataFrame([], schema).schema)
-    first = load_new_trip_files(spark, *args)
-    assert first.count() == 2
-    spark.createDataFrame([(t + dt.timedelta(days=40), 2)], schema).write.mode("append").parquet(f"{root}/landing/a")
-    second = load_new_trip_files(spark, *args)
-    again = load_new_trip_files(spark, *args)
-    assert second.count() == 3 and again.count() == 3
-    assert sorted(r["pickup_month"] for r in again.collect()) == ["2023-01", "2023-01", "2023-02"]
-    assert "vendorid" in again.columns
+def test_stream_loads_each_file_once(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    args = (landing, out, str(tmp_path / "checkpoint"))
+    columns = "VendorID {}, tpep_pickup_datetime timestamp_ntz, payment_type bigint, RatecodeID bigint"
+    january = spark.createDataFrame([(1, datetime(2023, 1, 5), 9, 1)] * 2, columns.format("bigint"))
+    february = spark.createDataFrame([(2.5, datetime(2023, 2, 5), 1, 1), (2.0, datetime(2023, 1, 31), 1, 1)], columns.format("double"))
+    january.coalesce(1).write.parquet(landing)
+    assert load_new_trip_files(spark, *args).count() == 2
+    february.coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):  # the second run finds nothing new
+        found = load_new_trip_files(spark, *args)
+        assert sorted((r["vendorid"], r["pickup_month"]) for r in found.collect()) == [
+            (1.0, "2023-01"), (1.0, "2023-01"), (2.0, "2023-01"), (2.5, "2023-02")]
+
+
+def test_csv_export_keeps_every_text(spark, tmp_path):
+    texts = ["Y ", " a,b", 'say "hi"', "two\nlines", "back\\slash", "", None, "\\", 'end"']
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    for fmt in ("csv", "json", "parquet"):
+        publish(df, str(tmp_path / fmt), fmt)
+        assert [r["text"] for r in read_published(spark, str(tmp_path / fmt), fmt, df.schema).orderBy("id").collect()] == texts

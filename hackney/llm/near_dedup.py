@@ -97,14 +97,32 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(checked.where(F.col("common") * 100 >= F.col("union") * percent).select("a", "b"), "near-links")
 
 
+def _open_members(hits: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Group by ``links``, and find the members of buckets in which several groups meet.
+
+    Gives the groups, the members outside their bucket's largest group, and all members there."""
+    groups = connected_components(links)
+    members = materialize(hits.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                          .select("key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("group")), "members")
+    largest = (members.groupBy("key", "group").count().groupBy("key")
+               .agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
+               .where("groups > 1").select("key", F.col("top.group").alias("main")))
+    met = materialize(members.join(largest, "key"), "open-members")
+    outside = met.where("group <> main").select(
+        "key", F.col("doc_id").alias("a"), F.col("group").alias("group_a"), F.col("n_shingles").alias("n_a"))
+    others = met.select("key", "main", F.col("doc_id").alias("b"), F.col("group").alias("group_b"), F.col("n_shingles").alias("n_b"))
+    return groups, outside, others
+
+
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Group documents linked by similar shingle sets and keep the smallest id of each group.
 
     Documents with equal sets are one class from the start. Classes that share a table key are
-    compared on their full sets, in two steps that never form all pairs of a bucket: first each
-    bucket's members with its hub, the member that meets most others, which joins a large group of
-    copies at once; then only members that are still outside their bucket's largest group.
+    compared on their full sets, in steps that don't form all pairs of a bucket: first each bucket's
+    members with its hub, the member that meets most others, which joins a large group of copies at
+    once; then members still outside their bucket's largest group with one of it per key; last, those
+    that even this leaves outside with all others.
 
     Returns ``doc_id, n_shingles, component_id, kept``, one row per input row. Texts without
     words, null texts included, are linked with nothing. Ids are expected to be unique; a row
@@ -127,7 +145,6 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     hubs = hits.join(met, "doc_id").groupBy("key").agg(
         F.max(F.struct("met", (-F.col("doc_id")).alias("id"))).alias("hub")).select("key", (-F.col("hub.id")).alias("hub"))
     hubs = materialize(hubs, "hubs")
-    close = "100 * least(n_a, n_b) >= {} * greatest(n_a, n_b)".format(like.percent)
     pairs = (hits.join(hubs, "key").where("doc_id <> hub")
              .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct())
     wanted = materialize(hits.select("doc_id").distinct(), "wanted")
@@ -135,17 +152,13 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
                        .dropDuplicates(["doc_id"]), "shingle-sets")
     links = _verified(pairs, sets, like.percent)
 
-    # What the hubs left open: members outside their bucket's largest group.
-    groups = connected_components(links)
-    members = materialize(hits.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                          .select("key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("group")), "members")
-    largest = (members.groupBy("key", "group").count().groupBy("key")
-               .agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
-               .where("groups > 1").select("key", F.col("top.group").alias("main")))
-    open_members = materialize(members.join(largest, "key"), "open-members")
-    outside = open_members.where("group <> main").select(
-        "key", F.col("doc_id").alias("a"), F.col("group").alias("group_a"), F.col("n_shingles").alias("n_a"))
-    others = open_members.select("key", "main", F.col("doc_id").alias("b"), F.col("group").alias("group_b"), F.col("n_shingles").alias("n_b"))
+    # What the hubs left open: members outside their bucket's largest group. Each first meets one
+    # member of that group per shared key, which joins most; only the others meet all.
+    groups, outside, others = _open_members(hits, links)
+    chosen = others.where("group_b = main").groupBy("key").agg(F.min_by("b", F.xxhash64("b", "key")).alias("b"))
+    links = links.union(_verified(outside.join(chosen, "key").select("a", "b").distinct(), sets, like.percent))
+    groups, outside, others = _open_members(hits, links)
+    close = f"100 * least(n_a, n_b) >= {like.percent} * greatest(n_a, n_b)"
     rest = (outside.join(others, "key").where("group_a <> group_b and (group_b = main or a < b)").where(close)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     more = _verified(rest, sets, like.percent)

@@ -114,6 +114,31 @@ def _open_members(hits: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFra
     return groups, outside, others
 
 
+def _still_possible(outside: DataFrame, others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups in one bucket whose sets may still be similar enough.
+
+    Copies of one text that differ by edits of their own share most table keys, yet few of their
+    pairs are links. What two sets have in common is bounded without comparing them: shingles with
+    one or two holders are counted out, those with two as a pair of their own, and the rest of the
+    smaller set is all that other pairs can share. No link is lost by this.
+    """
+    sizes = materialize(others.select(F.col("b").alias("id"), F.col("group_b").alias("group"), F.col("n_b").alias("n")).distinct(), "open-sizes")
+    holders = (sets.join(sizes.select(F.col("id").alias("doc_id")), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
+               .groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("holders")).where("holders <= 2"))
+    rare = materialize(holders.groupBy("a", "b").agg(F.count("*").alias("own")), "rare-shingles")
+    counted_out = rare.select(F.col("a").alias("id"), "own").union(rare.where("a <> b").select("b", "own")).groupBy("id").agg(F.sum("own").alias("own"))
+    able = materialize(sizes.join(counted_out, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "common-shingles")
+
+    a, b = (able.select(F.col("id").alias(x), F.col("group").alias(f"of_{x}"), F.col("n").alias(f"size_{x}"), F.col("common").alias(f"common_{x}"))
+            for x in "ab")
+    enough = f"of_a <> of_b and {100 + percent} * (own + least(common_a, common_b)) >= {percent} * (size_a + size_b)"
+    pairs = rare.where("a <> b").join(a, "a").join(b, "b").where(enough).select("a", "b")
+    a, b = (side.where(f"100 * common_{x} >= {percent} * size_{x}") for side, x in ((a, "a"), (b, "b")))
+    met = (outside.select("key", "a").join(a, "a").join(others.select("key", "main", "b").join(b, "b"), "key")
+           .where(enough.replace("own + ", "")).where("of_b = main or a < b"))
+    return pairs.union(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Group documents linked by similar shingle sets and keep the smallest id of each group.
@@ -122,7 +147,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     compared on their full sets, in steps that don't form all pairs of a bucket: first each bucket's
     members with its hub, the member that meets most others, which joins a large group of copies at
     once; then members still outside their bucket's largest group with one of it per key; last, those
-    that even this leaves outside with all others.
+    that even this leaves outside with all others whose sets can be similar enough.
 
     Returns ``doc_id, n_shingles, component_id, kept``, one row per input row. Texts without
     words, null texts included, are linked with nothing. Ids are expected to be unique; a row
@@ -153,15 +178,12 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     links = _verified(pairs, sets, like.percent)
 
     # What the hubs left open: members outside their bucket's largest group. Each first meets one
-    # member of that group per shared key, which joins most; only the others meet all.
+    # member of that group per shared key, which joins most; only the others meet more.
     groups, outside, others = _open_members(hits, links)
     chosen = others.where("group_b = main").groupBy("key").agg(F.min_by("b", F.xxhash64("b", "key")).alias("b"))
     links = links.union(_verified(outside.join(chosen, "key").select("a", "b").distinct(), sets, like.percent))
     groups, outside, others = _open_members(hits, links)
-    close = f"100 * least(n_a, n_b) >= {like.percent} * greatest(n_a, n_b)"
-    rest = (outside.join(others, "key").where("group_a <> group_b and (group_b = main or a < b)").where(close)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = _verified(rest, sets, like.percent)
+    more = _verified(_still_possible(outside, others, sets, like.percent), sets, like.percent)
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

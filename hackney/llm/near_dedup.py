@@ -97,6 +97,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(checked.where(F.col("common") * 100 >= F.col("union") * percent).select("a", "b"), "near-links")
 
 
+def _with_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """New links together with one link per member of the groups so far, which takes few passes to label."""
+    return groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(links)
+
+
 def _open_members(hits: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Group by ``links``, and find the members of buckets in which several groups meet.
 
@@ -181,11 +186,12 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     # member of that group per shared key, which joins most; only the others meet more.
     groups, outside, others = _open_members(hits, links)
     chosen = others.where("group_b = main").groupBy("key").agg(F.min_by("b", F.xxhash64("b", "key")).alias("b"))
-    links = links.union(_verified(outside.join(chosen, "key").select("a", "b").distinct(), sets, like.percent))
-    groups, outside, others = _open_members(hits, links)
+    more = _verified(outside.join(chosen, "key").select("a", "b").distinct(), sets, like.percent)
+    if not more.isEmpty():
+        groups, outside, others = _open_members(hits, _with_groups(groups, more))
     more = _verified(_still_possible(outside, others, sets, like.percent), sets, like.percent)
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups = connected_components(_with_groups(groups, more))
 
     ids = groups.select(F.col("id").alias("first"), "component_id")
     return signed.select("doc_id", "n_shingles", "first").join(ids, "first", "left").select(

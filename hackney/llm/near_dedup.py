@@ -14,6 +14,9 @@ from hackney.llm.common import documents, id_and_text, mix64, slices
 from hackney.llm.components import connected_components
 from hackney.session import materialize
 
+# Shelves by which the few holders of a rare shingle are found.
+SHELVES = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -123,15 +126,19 @@ def _still_possible(outside: DataFrame, others: DataFrame, sets: DataFrame, perc
     """Pairs (a, b) of different groups in one bucket whose sets may still be similar enough.
 
     Copies of one text that differ by edits of their own share most table keys, yet few of their
-    pairs are links. What two sets have in common is bounded without comparing them: shingles with
-    one or two holders are counted out, those with two as a pair of their own, and the rest of the
-    smaller set is all that other pairs can share. No link is lost by this.
+    pairs are links. What two sets have in common is bounded without comparing them. Shingles with
+    few holders are counted for each pair of these; beyond them, two sets share at most what is left
+    of the smaller one. No link is lost by this. Holders are dealt to shelves that each remember their
+    smallest and largest id; a shingle has few holders if these are all, so no list grows with a group.
     """
     sizes = materialize(others.select(F.col("b").alias("id"), F.col("group_b").alias("group"), F.col("n_b").alias("n")).distinct(), "open-sizes")
-    holders = (sets.join(sizes.select(F.col("id").alias("doc_id")), "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
-               .groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("holders")).where("holders <= 2"))
-    rare = materialize(holders.groupBy("a", "b").agg(F.count("*").alias("own")), "rare-shingles")
-    counted_out = rare.select(F.col("a").alias("id"), "own").union(rare.where("a <> b").select("b", "own")).groupBy("id").agg(F.sum("own").alias("own"))
+    shingles = (sets.join(sizes.select(F.col("id").alias("doc_id")), "doc_id")
+                .select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(SHELVES)).alias("shelf"), F.explode("shingles").alias("shingle")))
+    ends = [end(F.when(F.col("shelf") == i, F.col("doc_id"))) for i in range(SHELVES) for end in (F.min, F.max)]
+    holders = (shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.array_distinct(F.array_compact(F.array(*ends))).alias("holders"))
+               .where("size(holders) = n").select("holders", F.explode("holders").alias("a")).select("a", F.explode("holders").alias("b")))
+    rare = materialize(holders.where("a <= b").groupBy("a", "b").agg(F.count("*").alias("own")), "rare-shingles")
+    counted_out = rare.where("a = b").select(F.col("a").alias("id"), "own")
     able = materialize(sizes.join(counted_out, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "common-shingles")
 
     a, b = (able.select(F.col("id").alias(x), F.col("group").alias(f"of_{x}"), F.col("n").alias(f"size_{x}"), F.col("common").alias(f"common_{x}"))

@@ -29,11 +29,17 @@ def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """Store each id in ``bits`` bits."""
     out = []
     for start in range(0, len(ids), BLOCK):
-        block = ids[start:start + BLOCK].astype(np.uint32)
-        planes = (block[:, None] >> np.arange(bits, dtype=np.uint32)).astype(np.uint8) & 1
-        out.append(np.packbits(planes.reshape(-1), bitorder="little").tobytes())
-    data = b"".join(out)
-    return data + bytes(-len(data) % 8)
+        block = ids[start:start + BLOCK]
+        rows = np.zeros((-(-len(block) // 64), 64), np.uint64)  # 64 ids fill exactly ``bits`` words
+        rows.reshape(-1)[:len(block)] = block
+        words = np.zeros((len(rows), bits), "<u8")
+        for place in range(64):
+            word, shift = divmod(place * bits, 64)
+            words[:, word] |= rows[:, place] << np.uint64(shift)
+            if shift + bits > 64:
+                words[:, word + 1] |= rows[:, place] >> np.uint64(64 - shift)
+        out.append(words.tobytes()[:8 * -(-len(block) * bits // 64)])
+    return b"".join(out)
 
 
 def unpack_bits(words: np.ndarray, bits: int, start: int, stop: int) -> np.ndarray:
@@ -136,6 +142,7 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.createDataFrame(listed, "name string, n_tokens long")
     before = F.sum("n_tokens").over(Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select("name", F.coalesce(before, F.lit(0)).alias("start"))
-    return read_token_files(spark, target).join(starts, "name").select(
-        "doc_id", (F.col("start") + F.col("file_start")).alias("start"),
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    # Digests are taken before the join, so no ids are moved.
+    found = read_token_files(spark, target).select(
+        "name", "doc_id", "file_start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return found.join(starts, "name").select("doc_id", (F.col("start") + F.col("file_start")).alias("start"), "n_tokens", "ids_crc32")

@@ -120,11 +120,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column("name"), batch.column("content")):
                 file = TokenFile(content.as_py())
-                for start in range(0, len(file.doc_ids), 500):
-                    rows = range(start, min(start + 500, len(file.doc_ids)))
+                for start in range(0, len(file.doc_ids), 200):
+                    rows = range(start, min(start + 200, len(file.doc_ids)))
+                    first, *ends = (4 * file.bounds[start:rows.stop + 1]).tolist()
+                    ids = unpack_bits(file.words, file.bits, first // 4, ends[-1] // 4).tobytes()
+                    ids = [ids[a - first:b - first] for a, b in zip([first, *ends], ends)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([name.as_py()] * len(rows)), pa.array(file.doc_ids[rows.start:rows.stop]),
-                         pa.array(file.bounds[rows.start:rows.stop]), pa.array([file[i].tobytes() for i in rows], pa.binary())],
+                         pa.array(file.bounds[rows.start:rows.stop]), pa.array(ids, pa.binary())],
                         ["name", "doc_id", "file_start", "ids"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.ids").load(folder)

@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 
@@ -26,16 +27,37 @@ class PieceMemory(dict):
     """Splits texts where a blank follows a word and looks each piece up.
 
     Tokens never reach across such a place, so the results of the pieces put together are the
-    result of the text. A key stands for itself with one blank before it.
+    result of the text. A key stands for itself with one blank before it. Where ``marks_apart``
+    holds, no token reaches from letters into the punctuation after them either.
     """
 
+    marks_apart = True
+
+    def __init__(self):
+        super().__init__()
+        self.after_letters: dict[str, bytes] = {}
+
     def compute(self, piece: str) -> bytes:
         raise NotImplementedError
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[piece] = self.compute(" " + piece)
+        word = piece.rstrip(punctuation) if self.marks_apart else piece
+        if len(word) < len(piece) and word.isalpha():
+            found = self[word] + self.marks(piece[len(word):])
+        else:
+            found = self.compute(" " + piece)
+        self[piece] = found
+        return found
+
+    def marks(self, run: str) -> bytes:
+        """The result for punctuation that follows letters."""
+        found = self.after_letters.get(run)
+        if found is None:
+            if len(self.after_letters) >= REMEMBERED // 10:
+                self.after_letters.clear()
+            found = self.after_letters[run] = self.compute("a" + run)[len(self.compute("a")):]
         return found
 
     def of(self, text: str) -> bytes:
@@ -63,13 +85,14 @@ class TokenIds(PieceMemory):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         # A word of Latin letters goes straight to the merges if the vocabulary treats it as one
-        # unit, and a mark after it as another; the library's way through a text costs more.
+        # unit, and marks after it as another; the library's way through a text costs more.
         self.lead = {("\u0120ab",): "\u0120", ("ab",): ""}.get(self.units(" ab"))
         self.folds = self.units("AB") == ("ab",)
         if self.units(" ab,.") != (*self.units(" ab"), ",."):
-            self.lead = None
+            self.lead, self.marks_apart = None, False
+        normalizer = self.tokenizer.normalizer
+        self.line_end_is_blank = normalizer is not None and normalizer.normalize_str("a\nb") == normalizer.normalize_str("a b")
         self.names = {byte: name for name, byte in byte_names().items()}
-        self.marks = {mark: self.encoded("a" + mark)[4 * len(self.tokenizer.encode("a", add_special_tokens=False).ids):] for mark in ",."}
 
     def units(self, text: str) -> tuple[str, ...]:
         """The units within which the vocabulary merges."""
@@ -77,10 +100,11 @@ class TokenIds(PieceMemory):
             text = self.tokenizer.normalizer.normalize_str(text)
         return tuple(unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
+    def of(self, text: str) -> bytes:
+        return super().of(text.replace("\n", " ") if self.line_end_is_blank else text)
+
     def compute(self, piece: str) -> bytes:
         if self.lead is not None and piece[0] == " ":
-            if piece[-1] in self.marks and piece[1:-1].isalpha():
-                return self[piece[1:-1]] + self.marks[piece[-1]]
             word = piece[1:]
             if word.isalpha() and (word.isascii() or max(word) <= "\xff"):
                 word = word.lower() if self.folds else word

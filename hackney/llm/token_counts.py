@@ -20,10 +20,6 @@ from hackney.llm.subwords import BLANK, PIECE, REMEMBERED, PieceMemory, byte_nam
 # How a byte-level vocabulary cuts text before merging, and the endings it cuts off first.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ENDINGS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-# After letters, each of these is a token of its own.
-MARKS, ONE_MORE = ",.", b"\x01"
-# Words with the same first bytes share the counts of these.
-STEM = 6
 
 
 class PrefixCounts(PieceMemory):
@@ -31,10 +27,12 @@ class PrefixCounts(PieceMemory):
 
     A token may end a prefix if it can follow the last token of the prefix before it, that is, if
     merging the two tokens' bytes from scratch gives just these two. Exactly one token can, so one
-    look at each earlier prefix within a token's length settles the count.
+    look at the tokens that end where the prefix ends settles the count. Tokens are held as strings
+    with one character per byte.
     """
 
     def __init__(self, path: str):
+        import ahocorasick
         import regex
 
         super().__init__()
@@ -42,23 +40,24 @@ class PrefixCounts(PieceMemory):
             data = json.load(file)
         names = byte_names()
 
-        def as_bytes(token: str) -> bytes:
-            return bytes(names[c] for c in token)
+        def plain(token: str) -> str:
+            return "".join(chr(names[c]) for c in token)
 
-        special = [t["content"] for t in data["added_tokens"]]
-        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.vocabulary = {as_bytes(t) for t in data["model"]["vocab"] if t not in special}
+        special = {t["content"] for t in data["added_tokens"]}
+        self.special = re.compile("|".join(map(re.escape, sorted(special))) or r"(?!)")
+        self.tokens = ahocorasick.Automaton()
+        for token in data["model"]["vocab"].keys() - special:
+            self.tokens.add_word(plain(token), plain(token))
+        self.tokens.make_automaton()
         merges = (m.split(" ") if isinstance(m, str) else m for m in data["model"]["merges"])
-        self.ranks = {(as_bytes(a), as_bytes(b)): rank for rank, (a, b) in enumerate(merges)}
+        self.ranks = {(plain(a), plain(b)): rank for rank, (a, b) in enumerate(merges)}
         self.halves = {a + b: (a, b) for a, b in reversed(self.ranks)}
-        self.edges: dict[tuple[bytes, int], list] = {}
-        self.longest = max(map(len, self.vocabulary))
+        self.edges: dict[tuple[str, int], list] = {}
         self.word = regex.compile(WORD)
         self.blanks = re.compile(f"^[{BLANK}]+")
-        self.stems: dict[bytes, tuple[list, list]] = {}
-        self.follows: dict[tuple[bytes, bytes], bool] = {}
+        self.follows: dict[tuple[str, str], bool] = {}
 
-    def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
+    def edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The parts that stood at a token's left (0) or right (1) edge while it was merged, from
         its outer byte to itself, each with the rank of the merge that ended it."""
         found = self.edges.get((token, side))
@@ -74,42 +73,39 @@ class PrefixCounts(PieceMemory):
             self.edges[token, side] = found
         return found
 
-    def can_follow(self, before: bytes, token: bytes) -> bool:
+    def can_follow(self, before: str, token: str) -> bool:
         """Whether merging both tokens' bytes never merges across their border."""
-        known = self.follows.get((before, token))
-        if known is None:
-            left, right, i, j, known = self.edge(before, 1), self.edge(token, 0), 0, 0, True
-            while known:
-                (a, a_ends), (b, b_ends) = left[i], right[j]
-                across = self.ranks.get((a, b), math.inf)
-                if across < a_ends and across <= b_ends and across < math.inf:
-                    known = False
-                elif a_ends == b_ends == math.inf:
-                    break
-                elif a_ends <= b_ends:
-                    i += 1
-                else:
-                    j += 1
-            if len(self.follows) >= REMEMBERED:
-                self.follows.clear()
-            self.follows[before, token] = known
-        return known
+        left, right, i, j = self.edge(before, 1), self.edge(token, 0), 0, 0
+        while True:
+            (a, a_ends), (b, b_ends) = left[i], right[j]
+            across = self.ranks.get((a, b), math.inf)
+            if across < a_ends and across <= b_ends and across < math.inf:
+                return False
+            if a_ends == b_ends == math.inf:
+                return True
+            if a_ends <= b_ends:
+                i += 1
+            else:
+                j += 1
 
     def word_counts(self, word: bytes) -> list[int]:
         """Tokens in each prefix of one word, from the empty prefix on."""
-        stem = word[:STEM]
-        last, count = map(list, self.stems.get(stem, ([b""], [0])))
-        for end in range(len(last), len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = word[start:end]
-                if token in self.vocabulary and (not start or self.can_follow(last[start], token)):
-                    last.append(token)
-                    count.append(count[start] + 1)
-                    break
-            if end == STEM:
-                self.stems[stem] = last[:], count[:]
-        if len(self.stems) >= REMEMBERED // 4:
-            self.stems.clear()
+        last, count, follows = [""], [0], self.follows
+        if len(follows) >= REMEMBERED:
+            follows.clear()
+        for end, token in self.tokens.iter(word.decode("latin-1")):
+            if end + 1 < len(last):
+                continue  # settled by another token
+            start = end + 1 - len(token)
+            if start:
+                pair = last[start], token
+                fits = follows.get(pair)
+                if fits is None:
+                    fits = follows[pair] = self.can_follow(*pair)
+                if not fits:
+                    continue
+            last.append(token)
+            count.append(count[start] + 1)
         return count
 
     def plain_counts(self, piece: str) -> list[int]:
@@ -142,11 +138,12 @@ class PrefixCounts(PieceMemory):
         return counts + [done + n for n in self.prefix_counts(piece[found.end():])] if found.end() < len(piece) else counts + [done]
 
     def compute(self, piece: str) -> bytes:
-        if piece[0] == " " and piece[-1:] in MARKS and piece[1:-1].isalpha():
-            return self[piece[1:-1]] + ONE_MORE
         if piece[0] == " " and piece[1:].isalpha():
             return self.steps(piece, self.word_counts(piece.encode()))
-        return b"".join(self.steps(p, self.prefix_counts(p)) for p in PIECE.findall(piece))
+        parts = PIECE.findall(piece)
+        if len(parts) > 1:
+            return b"".join(self[p[1:]] if p[0] == " " else self.compute(p) for p in parts)
+        return self.steps(piece, self.prefix_counts(piece))
 
     @staticmethod
     def steps(piece: str, counts: list[int]) -> bytes:

@@ -13,29 +13,34 @@ from pyspark.sql import functions as F
 from hackney.llm.common import documents, slices
 from hackney.session import materialize
 
-# The most frequent words, which exchange clustering assigns to classes.
-CLUSTERED = 1000
 CLASSES = 48
-# All other words, unknown ones included, belong to a class by their length in bytes.
+# Classes of their own: the end of a text, and words that no sweep has placed yet.
+ENDS, WAITING = CLASSES, CLASSES + 1
+ALL_CLASSES = CLASSES + 2
+# The most frequent words change classes one after the other, the many others side by side.
+LEADING = 1000
+# Unknown words are told apart by their length in bytes, up to this one.
 LENGTHS = 16
 # Counts of so many frequent words travel to every task (16 bytes each); others are joined.
 CARRIED = 200_000
 # Tokens that a task counts before it passes the counts on.
 COUNTED = 4_000_000
+# Neighbours in one block of words, which a task holds at once.
+BLOCK = 2_000_000
 # Observations that a class's overall share is worth when transitions are smoothed.
 PRIOR = 20.0
-# The key of the end of a text, which counts as a token. Words hash to any other 64-bit value.
+# The key of the end of a text, which counts as a token. Words have the highest bit set.
 END = 0
 
 
 def words_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and length classes of a text's words, A-Z lower-cased, and of its end."""
+    """Keys and lengths (from 0) of a text's words, A-Z lower-cased, and of its end."""
     from xxhash import xxh3_64_intdigest
 
     words = text.lower().split()
     keys = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     lengths = np.minimum(np.fromiter(map(len, words), np.int64, len(words)), LENGTHS) - 1
-    return np.append(np.maximum(keys, 1), np.uint64(END)), np.append(lengths, LENGTHS)
+    return np.append(keys | np.uint64(1 << 63), np.uint64(END)), np.append(lengths, LENGTHS)
 
 
 def _count_words(batches):
@@ -73,19 +78,28 @@ class Lookup:
         return np.where(self.keys[at] == keys, self.order[at], -1)
 
 
-def exchange_clusters(pairs: np.ndarray, movable: int, classes: int = CLASSES, sweeps: int = 12) -> np.ndarray:
+def _weight(x):
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(between: np.ndarray) -> float:
+    """What class bigrams say about each other, in nats, up to a constant."""
+    return float(_weight(between).sum() - _weight(between.sum(0)).sum() - _weight(between.sum(1)).sum())
+
+
+def exchange_clusters(pairs: np.ndarray, movable: int, classes: int = CLASSES, group: np.ndarray | None = None) -> np.ndarray:
     """Assign items to classes so that class bigrams say the most about each other.
 
     ``pairs[i, j]`` counts item j after item i. The first ``movable`` items move between
     ``classes`` classes, one at a time, each to the class with the highest likelihood, until no
-    item moves or after ``sweeps`` rounds; every other item is a class of its own.
+    item moves. Other items stay where ``group``, the classes to start from, has them; without it
+    each is a class of its own.
     """
-    def f(x):
-        return x * np.log(np.maximum(x, 1))
-
+    f = _weight
     items = len(pairs)
-    group = np.concatenate([np.arange(movable) % classes, classes + np.arange(items - movable)])
-    total = classes + items - movable
+    group = np.concatenate([np.arange(movable) % classes, classes + np.arange(items - movable)]) if group is None else group.copy()
+    total = max(classes, int(group.max()) + 1)
+    least = 1e-12 * float(f(pairs.sum())) + 1e-9  # smaller gains are rounding errors
 
     def by_class(rows):  # sums of each row over the classes of its columns
         return np.stack([np.bincount(group, row, total) for row in rows])
@@ -93,8 +107,9 @@ def exchange_clusters(pairs: np.ndarray, movable: int, classes: int = CLASSES, s
     between = by_class(by_class(pairs).T).T.astype(np.float64)
     leaving, entering = pairs.sum(1).astype(np.float64), pairs.sum(0).astype(np.float64)
     out, into = np.bincount(group, leaving, total), np.bincount(group, entering, total)
-    for _ in range(sweeps):
-        moved = 0
+    moved = True
+    while moved:
+        moved = False
         for item in range(movable):
             old, own = group[item], float(pairs[item, item])
             after = np.bincount(group, pairs[item], total)
@@ -113,18 +128,223 @@ def exchange_clusters(pairs: np.ndarray, movable: int, classes: int = CLASSES, s
             gain += f(inner + after[k] + before[k] + own) + f(inner) - f(inner + after[k]) - f(inner + before[k])
             gain -= f(out[k] + leaving[item]) - f(out[k]) + f(into[k] + entering[item]) - f(into[k])
             new = int(gain.argmax())
+            if gain[new] <= gain[old] + least:
+                new = old
             between[new] += after
             between[:, new] += before
             between[new, new] += own
             out[new] += leaving[item]
             into[new] += entering[item]
             group[item] = new
-            moved += new != old
-        if not moved:
-            break
+            moved |= new != old
     return group
 
 
+def _pack(words: np.ndarray, others: np.ndarray, blocks: int):
+    """Neighbours by block of words: ``block, words, others``, both as 32-bit integers."""
+    block = words % blocks
+    order = np.argsort(block, kind="stable")
+    block, words, others = block[order], words[order].astype(np.uint32), others[order].astype(np.uint32)
+    starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else []
+    for start, end in zip(starts, [*starts[1:], len(block)]):
+        yield int(block[start]), words[start:end].tobytes(), others[start:end].tobytes()
+
+
+def _merge_blocks(batches):
+    """Bring the parts of a task's blocks together: each word once, with how many neighbours it has, and these."""
+    parts = {}
+    for batch in batches:
+        for block, words, others in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "others"))):
+            parts.setdefault(block, []).append((words, others))
+    while parts:
+        _, found = parts.popitem()
+        words, others = (np.frombuffer(b"".join(p), np.uint32) for p in zip(*found))
+        order = np.argsort(words, kind="stable")
+        words, spans = np.unique(words, return_counts=True)
+        yield pa.RecordBatch.from_pylist([{"words": words.tobytes(), "spans": spans.astype(np.uint32).tobytes(), "others": others[order].tobytes()}])
+
+
+def _runs(batches, words_at_once: int = 20_000):
+    """Words of merged blocks, the place of the word of each neighbour, the neighbours, and which of them come after."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            words, spans, others = (np.frombuffer(batch.column(c)[row].as_buffer(), np.uint32) for c in ("words", "spans", "others"))
+            ends = np.append(0, np.cumsum(spans, dtype=np.int64))
+            for i in range(0, len(words), words_at_once):
+                part = slice(i, i + words_at_once)
+                near = others[ends[i]:ends[min(i + words_at_once, len(words))]]
+                yield words[part], np.repeat(np.arange(len(words[part])), spans[part]), near >> 1, (near & 1).astype(np.int64)
+
+
+def _neighbours(texts: DataFrame, known: Lookup, rare: DataFrame, leading: int, tokens: int) -> tuple[np.ndarray, DataFrame]:
+    """Count which leading words follow each other, and collect the neighbours of every other word in blocks.
+
+    Words go by numbers: 0 is the end of a text, then come the leading words, then all others.
+    ``rare`` has the ``number`` of each ``key`` that is not in ``known``.
+    """
+    edge, blocks = leading + 1, max(1, -(-2 * tokens // BLOCK))
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+    names = ["block", "words", "others", "word", "other", "n"]
+    schema = "block long, words binary, others binary, word long, other long, n long"
+
+    def packed(words, others):
+        for block, w, o in _pack(words, others, blocks):
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([w]), pa.array([o]), *(pa.nulls(1, pa.int64()) for _ in range(3))], names)
+
+    def single(*columns):
+        for i in range(0, len(columns[0]), 100_000):
+            part = [pa.array(c[i:i + 100_000].astype(np.int64)) for c in columns]
+            size = len(part[0])
+            yield pa.RecordBatch.from_arrays([pa.nulls(size, pa.int64()), pa.nulls(size, pa.binary()), pa.nulls(size, pa.binary()), *part], names)
+
+    def collect(batches):
+        find, pairs, codes, waiting = shared.value, np.zeros(edge * edge, np.int64), [], 0
+
+        def passed_on():
+            code = np.concatenate([np.zeros(1, np.int64), *codes])  # a text begins after an end
+            left, right = code[:-1], code[1:]
+            lead = (code >= 0) & (code <= leading)
+            both = lead[:-1] & lead[1:]
+            np.add(pairs, np.bincount(left[both] * edge + right[both], minlength=edge * edge), out=pairs)
+            word = np.concatenate([left[~lead[:-1]], right[~lead[1:]]])
+            other = np.concatenate([right[~lead[:-1]], left[~lead[1:]]])
+            after = np.arange(len(word)) < (~lead[:-1]).sum()
+            numbered = (word >= 0) & (other >= 0)
+            yield from packed(word[numbered], other[numbered] * 2 + after[numbered])
+            yield from single(word[~numbered], other[~numbered], after[~numbered])
+
+        for batch in slices(batches):
+            for text in batch.column("text").to_pylist():
+                keys, _ = words_of(text)
+                at = find(keys)
+                codes.append(np.where(at >= 0, at, keys.view(np.int64)))
+                waiting += len(keys)
+            if waiting >= COUNTED:
+                yield from passed_on()
+                codes, waiting = [], 0
+        if codes:
+            yield from passed_on()
+        seen = np.flatnonzero(pairs)
+        yield from single(np.full(len(seen), -1), seen, -pairs[seen])  # counts are negative, unlike the side of a neighbour
+
+    found = materialize(texts.mapInArrow(collect, schema), "neighbours")
+    fixed = np.zeros(edge * edge, np.int64)
+    sums = found.where("n < 0").groupBy("other").agg(F.sum(-F.col("n")).alias("n")).toArrow()
+    fixed[sums["other"].to_numpy()] = sums["n"].to_numpy()
+
+    def number(frame, column):
+        by_key = rare.select(F.col("key").alias(column), "number")
+        rest = [F.col(c) for c in ("word", "other", "n") if c != column]
+        joined = frame.where(F.col(column) < 0).join(by_key, column).select(F.col("number").alias(column), *rest).select("word", "other", "n")
+        return frame.where(F.col(column) >= 0).union(joined)
+
+    def pack(batches):
+        for batch in batches:
+            word, other, n = (batch.column(c).to_numpy() for c in ("word", "other", "n"))
+            for block, w, o in _pack(word, other * 2 + n, blocks):
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([w]), pa.array([o])], names[:3])
+
+    loose = number(number(found.where("n >= 0").select("word", "other", "n"), "word"), "other")
+    parts = found.where("block is not null").select(*names[:3]).union(loose.mapInArrow(pack, "block long, words binary, others binary"))
+    merged = parts.repartition(blocks, "block").mapInArrow(_merge_blocks, "words binary, spans binary, others binary")
+    return fixed.reshape(edge, edge), materialize(merged, "word-neighbours")
+
+
+def cluster_words(fixed: np.ndarray, blocks: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Assign all words to classes; gives the class of each number and the counts of class bigrams.
+
+    A sweep exchanges the leading words one by one, then finds the best class for each other word,
+    all at once, given the classes around it. Words that move together can get in each other's
+    way: moves that don't raise the likelihood are taken back and half of them tried, down to a
+    single one. Sweeps go on until no word moves or none of these parts raises the likelihood.
+    """
+    context = blocks.sparkSession.sparkContext
+    edge, size = len(fixed), len(fixed) + ALL_CLASSES
+    group = np.full(words + 1, WAITING, np.uint8)
+    group[0] = ENDS
+    group[1:edge] = np.arange(edge - 1) % CLASSES
+    many = words + 1 > edge
+
+    def count_pairs(group):
+        pairs = np.zeros((size, size), np.int64)
+        pairs[:edge, :edge] = fixed
+        if many:
+            shared = context.broadcast(group)
+
+            def count(batches):
+                group, pairs = shared.value, np.zeros(size * size, np.int64)
+                for words, place, near, after in _runs(batches):
+                    own = edge + group[words].astype(np.int64)[place]
+                    code = np.where(near < edge, near, edge + group[near].astype(np.int64))
+                    # Two words of blocks both have the other as a neighbour.
+                    once = (after == 1) | (near < edge)
+                    cell = np.where(after == 1, own * size + code, code * size + own)
+                    pairs += np.bincount(cell[once], minlength=size * size)
+                seen = np.flatnonzero(pairs)
+                for i in range(0, len(seen), 100_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(seen[i:i + 100_000]), pa.array(pairs[seen[i:i + 100_000]])], ["pair", "n"])
+
+            # At most size * size rows, whatever the corpus.
+            found = blocks.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+            shared.destroy()
+            pairs.reshape(-1)[found["pair"].to_numpy()] += found["n"].to_numpy()
+        return pairs
+
+    def best_moves(group, between):
+        # The log-likelihood of a neighbour of each class, before or after, in each class of the word.
+        after = np.log(between[:CLASSES] + 1) - np.log(between[:CLASSES].sum(1, keepdims=True) + 1)
+        before = np.log(between[:, :CLASSES] + 1) - np.log(between[:, :CLASSES].sum(0, keepdims=True) + 1)
+        shared = context.broadcast((group, np.concatenate([before, after.T])))
+
+        def choose(batches):
+            group, weights = shared.value
+            for words, place, near, after in _runs(batches):
+                column = group[near] + after * ALL_CLASSES
+                seen = np.bincount(place * 2 * ALL_CLASSES + column, minlength=len(words) * 2 * ALL_CLASSES)
+                score = seen.reshape(len(words), -1) @ weights
+                old, new, at = group[words], score.argmax(1), np.arange(len(words))
+                stays = (old < CLASSES) & (score[at, new] <= score[at, np.minimum(old, CLASSES - 1)] + 1e-9)
+                moved = (new != old) & ~stays
+                yield pa.RecordBatch.from_arrays([pa.array([words[moved].tobytes()]), pa.array([new[moved].astype(np.uint8).tobytes()])], ["words", "classes"])
+
+        found = blocks.mapInArrow(choose, "words binary, classes binary").toArrow()
+        shared.destroy()
+        return tuple(np.frombuffer(b"".join(found[c].to_pylist()), kind) for c, kind in (("words", np.uint32), ("classes", np.uint8)))
+
+    def exchanged(group):
+        pairs = count_pairs(group)
+        start = np.concatenate([group[:edge], np.arange(ALL_CLASSES)]).astype(np.int64)
+        # Leading words come first, the end of a text after them.
+        order = np.append(np.arange(1, size), 0)
+        start[order] = exchange_clusters(pairs[np.ix_(order, order)], edge - 1, group=start[order])
+        group = group.copy()
+        group[:edge] = start[:edge]
+        between = np.zeros((ALL_CLASSES, ALL_CLASSES))
+        np.add.at(between, (start[:, None], start[None, :]), pairs)
+        return group, between
+
+    group, between = exchanged(group)
+    random = np.random.default_rng(0)
+    while many:
+        moving, classes = best_moves(group, between)
+        if not len(moving):
+            break
+        order = random.permutation(len(moving))
+        moving, classes = moving[order], classes[order]
+        first = bool((group == WAITING).any())
+        while len(moving):
+            tried = group.copy()
+            tried[moving] = classes
+            tried, table = exchanged(tried)
+            if first or likelihood(table) > likelihood(between):
+                break
+            moving, classes = moving[:len(moving) // 2], classes[:len(moving) // 2]
+        if not len(moving):
+            break
+        group, between = tried, table
+    return group, between
+
+
 @dataclass
 class ClassModel:
     """What tasks need to score texts: frequent words with counts and classes, and transitions."""
@@ -132,76 +352,75 @@ class ClassModel:
     known: Lookup
     counts: np.ndarray
     emission: np.ndarray  # log10 P(word | its class) of the frequent words
-    group: np.ndarray  # their classes
-    lengths: np.ndarray  # the class of each length, and of the end
-    transition: np.ndarray  # log10 P(class | class before it)
+    group: np.ndarray  # the class of each training word, by number; frequent ones come first
+    sizes: np.ndarray  # tokens of each class
+    transition: np.ndarray  # log10 P(class | class before it); behind the classes come unknown words by length
     tokens: int
     types: int
-    aside: float  # what each known word outside the clusters leaves to unknown ones
-    length_tokens: list[float]  # tokens outside the clusters, by length
-    length_types: list[int]  # different words outside the clusters, by length
+    aside: float  # what each known word leaves to unknown ones
+
+
+def _number_rare(counts: DataFrame, top) -> tuple[DataFrame, int]:
+    """Number the words that are not among the ``top`` ones, from where these end; and how many there are."""
+    if len(top) < CARRIED:
+        return counts.where("false").withColumn("number", F.lit(0).cast("long")), 0
+    n, key = int(top["n"][-1].as_py()), int(top["key"][-1].as_py())
+    rest = counts.where((F.col("key") != END) & ((F.col("n") < n) | ((F.col("n") == n) & (F.col("key") > key))))
+    placed = materialize(rest.withColumn("at", F.monotonically_increasing_id()), "rare-words")
+    part = F.shiftright("at", 33)
+    sizes = dict(placed.groupBy(part.alias("part")).count().collect())
+    starts, total = [], 0
+    for i in range(max(sizes, default=-1) + 1):
+        starts.append(CARRIED + 1 + total)
+        total += sizes.get(i, 0)
+    if not total:
+        return placed.withColumn("number", F.col("at")).drop("at"), 0
+    offset = F.element_at(F.array(*map(F.lit, starts)), (part + 1).cast("int"))
+    return placed.withColumn("number", (offset + F.col("at").bitwiseAND((1 << 33) - 1)).cast("long")).drop("at"), total
 
 
 def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """Count words and bigrams over all of ``texts`` (column ``text``, binary) and cluster the frequent words.
+    """Count words and bigrams over all of ``texts`` (column ``text``, binary) and cluster all words.
 
-    Gives the model and the table of all word counts (``key, length, n``).
+    Gives the model and the table of the words that it doesn't carry (``key, length, n, number``).
     """
-    spark = texts.sparkSession
     counts = materialize(texts.mapInArrow(_count_words, "key long, length long, n long")
                          .groupBy("key").agg(F.first("length").alias("length"), F.sum("n").alias("n")), "word-counts")
-    top = counts.orderBy(F.desc("n"), "key").limit(CARRIED).toPandas()
-    keys, n = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    if not len(keys):
-        keys, n = np.array([END], np.uint64), np.zeros(1, np.int64)
-    words = np.flatnonzero(keys != END)[:CLUSTERED]
-    clustered, movable = Lookup(np.append(keys[words], np.uint64(END))), len(words)
-    size = movable + LENGTHS + 1
-    shared = spark.sparkContext.broadcast(clustered)
-
-    def count_pairs(batches):
-        find, pairs = shared.value, np.zeros(size * size, np.int64)
-        for batch in slices(batches):
-            codes = [np.array([size - 1])]  # a text begins after an end
-            for text in batch.column("text").to_pylist():
-                k, length = words_of(text)
-                at = find(k)
-                codes.append(np.where((at >= 0) & (at < movable), at, movable + length))
-            codes = np.concatenate(codes)
-            pairs += np.bincount(codes[:-1] * size + codes[1:], minlength=size * size)
-        seen = np.flatnonzero(pairs)
-        for i in range(0, len(seen), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(seen[i:i + 100_000]), pa.array(pairs[seen[i:i + 100_000]])], ["pair", "n"])
-
-    # At most size * size rows, whatever the corpus.
-    found = texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(size * size, np.int64)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    pairs = pairs.reshape(size, size)
-    group = exchange_clusters(pairs, movable)
-
-    total = int(group.max()) + 1
-    between = np.zeros((total, total))
-    np.add.at(between, (group[:, None], group[None, :]), pairs)
-    share = (between.sum(0) + 1) / (between.sum() + total)
-    transition = np.log10((between + PRIOR * share) / (between.sum(1, keepdims=True) + PRIOR))
-
-    stats = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("n") == 1, 1)), F.sum(F.when(F.col("n") == 2, 1))).first()
-    tokens, types, once, twice = (int(x or 0) for x in stats)
+    stats = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("n") == 1, 1)), F.sum(F.when(F.col("n") == 2, 1)),
+                       F.sum(F.when(F.col("key") == END, F.col("n")))).first()
+    tokens, types, once, twice, ends = (int(x or 0) for x in stats)
     aside = (once + 0.5) / (once + 2 * twice + 1)
-    length_tokens = between.sum(0)[group[movable:movable + LENGTHS]].tolist()
-    types_by_length = np.zeros(LENGTHS + 1, np.int64)
-    for row in counts.groupBy("length").count().collect():
-        types_by_length[row["length"]] = row["count"]
-    place = clustered(keys)
-    in_cluster = (place >= 0) & (place < movable)
-    length = top["length"].to_numpy(np.int64) if len(top) else np.array([LENGTHS])
-    own = np.where(in_cluster, group[np.maximum(place, 0)], group[movable + length])
-    types_by_length -= np.bincount(length[words], minlength=LENGTHS + 1)
-    size_of_own = np.maximum(between.sum(0)[own], 1)
-    emission = np.log10(np.maximum(n - np.where(in_cluster | (keys == END), 0, aside), 1e-9) / size_of_own)
-    return ClassModel(Lookup(keys), n, emission, own, group[movable:], transition, tokens, types, aside,
-                      length_tokens, types_by_length[:LENGTHS].tolist()), counts
+    top = counts.where(F.col("key") != END).orderBy(F.desc("n"), "key").limit(CARRIED).toArrow()
+    rare, others = _number_rare(counts, top)
+    keys = np.append(np.uint64(END), top["key"].to_numpy().view(np.uint64))
+    n = np.append(ends, top["n"].to_numpy())
+    known = Lookup(keys)
+    fixed, blocks = _neighbours(texts, known, rare, min(LEADING, len(top)), tokens)
+    group, between = cluster_words(fixed, blocks, len(top) + others)
+
+    share = (between.sum(0) + 1) / (between.sum() + ALL_CLASSES)
+    transition = (between + PRIOR * share) / (between.sum(1, keepdims=True) + PRIOR)
+    sizes = np.maximum(between.sum(0), 1)
+
+    # An unknown word may be of any class, as known ones of its length are.
+    by_length = np.zeros((LENGTHS, ALL_CLASSES), np.int64)
+    np.add.at(by_length, (top["length"].to_numpy(), group[1:len(keys)]), 1)
+    if others:
+        shared = texts.sparkSession.sparkContext.broadcast(group)
+
+        def count_types(batches):
+            for batch in batches:
+                cell = batch.column("length").to_numpy() * ALL_CLASSES + shared.value[batch.column("number").to_numpy()]
+                cell, times = np.unique(cell, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(times)], ["cell", "n"])
+
+        for cell, times in rare.select("length", "number").mapInArrow(count_types, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+            by_length.reshape(-1)[cell] += times
+    kinds = by_length + 1 / ALL_CLASSES
+    transition = np.concatenate([transition, kinds / kinds.sum(1, keepdims=True) @ transition])
+    transition = np.log10(np.concatenate([transition, transition @ (aside * kinds / sizes).T], 1))
+    emission = np.log10(np.maximum(n - np.where(keys == END, 0, aside), 1e-9) / sizes[group[:len(keys)]])
+    return ClassModel(known, n, emission, group, sizes, transition, tokens, types, aside), rare
 
 
 def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -209,8 +428,9 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
 
     Tokens are words with A-Z lower-cased, and one end per text. A text's probability is the
     product, over its tokens, of the chance of the token's class after the class before it and of
-    the token within its class. Unknown words share, within the class of their length, what is set
-    aside from the counts of known ones. ``base_score`` is the smoothed unigram log10 probability.
+    the token within its class. Every training word has a class by the words around it. Unknown
+    words may be of any class, in the proportions of known words of their length, and share what is
+    set aside from the counts of these. ``base_score`` is the smoothed unigram log10 probability.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, perplexity``,
     one row per input row. Null texts count as empty and have one token. Other columns are ignored;
@@ -222,6 +442,7 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
     model, counts = train(texts.where("not held_out").select("text"))
     shared = spark.sparkContext.broadcast(model)
     base = model.tokens + 0.5 * (model.types + 1)
+    word = pa.struct([(c, pa.int64()) for c in ("key", "length", "at", "before", "after")])
 
     def run(batches):
         model, number = shared.value, TaskContext.get().partitionId() << 40
@@ -231,36 +452,50 @@ def score_texts(docs: DataFrame, held_out, id_column: str = "doc_id", text_colum
                 keys, length = words_of(text)
                 at = model.known(keys)
                 frequent = at >= 0
-                classes = np.where(frequent, model.group[at], model.lengths[length])
-                moves = model.transition[np.append(model.lengths[-1], classes[:-1]), classes].sum()
-                known = at[frequent]
-                rare, first, n = np.unique(keys[~frequent], return_index=True, return_counts=True)
+                # -1 stands for the class of a word that is looked up later.
+                classes = np.append(ENDS, np.where(frequent, model.group[np.maximum(at, 0)].astype(np.int64), -1))
+                left, right = classes[:-1], classes[1:]
+                sure = (left >= 0) & (right >= 0)
+                known, rare = at[frequent], np.flatnonzero(~frequent)
+                columns = (keys[rare].view(np.int64), length[rare], rare, left[rare], classes[rare + 2])
                 rows.append((number, len(keys), int((model.counts[known] > 0).sum()), float(np.log10((model.counts[known] + 0.5) / base).sum()),
-                             float(moves + model.emission[known].sum()),
-                             [{"key": k, "length": c, "times": t} for k, c, t in zip(rare.view(np.int64).tolist(), length[~frequent][first].tolist(), n.tolist())]))
+                             float(model.transition[left[sure], right[sure]].sum() + model.emission[known].sum()),
+                             [dict(zip(("key", "length", "at", "before", "after"), w)) for w in zip(*(c.tolist() for c in columns))]))
                 number += 1
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                     pa.list_(pa.struct([("key", pa.int64()), ("length", pa.int64()), ("times", pa.int64())]))]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(word)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("held_out"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
                 ["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     scored = materialize(texts.mapInArrow(
         run, f"doc_id {dict(texts.dtypes)['doc_id']}, held_out boolean, row long, n_tokens long, n_known long, base_score double, "
-        "score double, rare array<struct<key: long, length: long, times: long>>"), "scored")
-
-    # Words outside the frequent ones meet their counts in a join.
-    aside = model.aside
-    size = F.array(*(F.lit(float(max(n, 1))) for n in model.length_tokens))
-    unknown = F.array(*(F.lit(float(aside * max(n, 1))) for n in model.length_types))
-    n = F.coalesce("n", F.lit(0))
-    place = (F.col("word.length") + 1).cast("int")
-    rest = (scored.select("row", F.explode("rare").alias("word")).join(counts.select("key", "n"), F.col("word.key") == F.col("key"), "left")
-            .groupBy("row").agg(
-                F.sum(F.when(n > 0, F.col("word.times")).otherwise(0)).alias("more_known"),
-                F.sum(F.col("word.times") * F.log10((n + 0.5) / base)).alias("more_base"),
-                F.sum(F.col("word.times") * F.log10(F.when(n > 0, n - aside).otherwise(F.element_at(unknown, place)) / F.element_at(size, place))).alias("more_score")))
-    zero = F.lit(0)
+        "score double, rare array<struct<key: long, length: long, at: long, before: long, after: long>>"), "scored")
+
+    def finish(batches):
+        model = shared.value
+        for batch in batches:
+            found = batch.column("words")
+            row = np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy())
+            length, at, before, after, n, number = (c.to_numpy() for c in found.flatten().flatten())
+            order = np.lexsort((at, row))
+            row, length, at, before, after, n, number = (c[order] for c in (row, length, at, before, after, n, number))
+            known = n > 0
+            group = model.group[number].astype(np.int64)
+            own = np.where(known, group, ALL_CLASSES + length)
+            chance = np.where(known, np.log10(np.maximum(n - model.aside, 1e-9) / model.sizes[group]), 0.0)
+            # The word before may be one of these too; then it is the one before in order.
+            chance += model.transition[np.where(before >= 0, before, np.roll(own, 1)), own]
+            chance += np.where(after >= 0, model.transition[own, after], 0.0)
+            sums = [np.bincount(row, x, batch.num_rows) for x in (known, np.log10((n + 0.5) / base), chance)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                                             ["row", "more_known", "more_base", "more_score"])
+
+    # Words outside the frequent ones meet their counts and classes in a join.
+    zero = F.lit(0).cast("long")
+    rest = (scored.select("row", F.explode("rare").alias("word")).join(counts.select("key", "n", "number"), F.col("word.key") == F.col("key"), "left")
+            .groupBy("row").agg(F.collect_list(F.struct("word.length", "word.at", "word.before", "word.after", F.coalesce("n", zero).alias("n"),
+                                                        F.coalesce("number", zero).alias("number"))).alias("words"))
+            .mapInArrow(finish, "row long, more_known long, more_base double, more_score double"))
     whole = scored.drop("rare").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("more_base", zero)).alias("base_score"),

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hackney.llm import class_model, mixing, quality
@@ -54,6 +55,22 @@ def test_unigram_figures_equal_a_plain_count_and_classes_predict_better(spark):
     assert class_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+@pytest.mark.parametrize("carried", [200_000, 1500])
+def test_rare_words_have_classes_by_context(spark, monkeypatch, carried):
+    monkeypatch.setattr(class_model, "CARRIED", carried)
+    rng = random.Random(4)
+    nouns, verbs = [f"n{i:04}" for i in range(1500)], [f"v{i:04}" for i in range(1500)]
+    texts = [" ".join(rng.choice(verbs if k % 2 else nouns) for k in range(200)) for _ in range(400)]
+    count = Counter(w for text in texts for w in text.split())
+    rare = [[w for w in sorted(words, key=count.get) if count[w]][:100] for words in (nouns, verbs)]
+    in_turn, apart = " ".join(w for pair in zip(*rare) for w in pair), " ".join(rare[0] + rare[1])
+    docs = spark.createDataFrame([*enumerate(texts), (1000, in_turn), (1001, apart)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in class_model.score_texts(docs, F.col("doc_id") >= 1000).collect()}
+    assert found[1000]["n_known"] == found[1001]["n_known"] == 201
+    assert math.isclose(found[1000]["base_score"], found[1001]["base_score"])
+    assert found[1000]["score"] > found[1001]["score"] + 50
+
+
 def test_exchange_finds_words_that_share_contexts():
     pairs = np.zeros((9, 9), int)
     pairs[:4, 4:8] = pairs[4:8, :4] = 10  # the first four alternate with the next four

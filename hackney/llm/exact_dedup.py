@@ -1,4 +1,4 @@
-"""Exact deduplication through an extendible-hash index kept in shared files."""
+"""Exact deduplication by hash keys, checked on the texts themselves."""
 
 from __future__ import annotations
 
@@ -8,35 +8,13 @@ from pyspark.sql import functions as F
 from hackney.llm.common import ascii_lower, documents, id_and_text
 from hackney.session import materialize
 
-# Distinct keys that one bucket of the index may hold.
-BUCKET_KEYS = 100_000
 
-
-def _slot(key, depth: int):
-    """The directory entry of a 64-bit key: its first ``depth`` bits."""
-    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
-
-
-def directory_depth(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> int:
-    """Double the directory until no bucket of ``keys`` (column ``key``, distinct) is overfull."""
-    depth = 0
-    while depth < 60:
-        fullest = keys.groupBy(_slot(F.col("key"), depth).alias("slot")).count().agg(F.max("count")).first()[0] or 0
-        if fullest <= bucket_keys:
-            return depth
-        depth += max(1, (fullest // bucket_keys).bit_length() - 1)
-    return depth
-
-
-def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     bucket_keys: int = BUCKET_KEYS) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find texts that are identical after lower-casing A-Z; of equal texts the largest id stays.
 
-    The index holds one entry (64-bit key, id, digest) per document. Its directory doubles until
-    every bucket fits ``bucket_keys`` keys, and each bucket, a range of keys, is owned by one task,
-    which chains the entries of a key. Only texts whose key occurs again are read a second time and
-    compared byte for byte; copies collapse before the shuffle, so a huge group of copies costs no
-    more than its distinct texts.
+    A table in shared storage holds one entry (64-bit key, id, digest) per document. Only texts
+    whose key occurs again are read a second time and compared byte for byte; copies collapse
+    before the shuffle, so a huge group of copies costs no more than its distinct texts.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` with one row per input row. A null
     text counts as empty, and empty texts equal each other. Rows repeated with the same id are
@@ -46,13 +24,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     texts = id_and_text(docs, id_column, text_column).withColumn("text", ascii_lower(F.col("text")))
     texts = texts.withColumn("key", F.xxhash64("text"))
     index = materialize(texts.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256")), "hash-index")
-    keys = index.groupBy("key").agg(F.count("*").alias("chain"))
-    chained = materialize(keys, "hash-keys")
-    depth = directory_depth(chained, bucket_keys)
-    repeated = materialize(
-        chained.where("chain > 1").select("key", _slot(F.col("key"), depth).alias("bucket")), "hash-chains")
+    repeated = materialize(index.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
     groups = (texts.join(repeated, "key")
-              .groupBy("bucket", "key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+              .groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
     groups = materialize(groups, "hash-groups")
     return index.join(groups, ["key", "text_sha256"], "left").select(

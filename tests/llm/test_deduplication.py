@@ -34,7 +34,7 @@ def test_exact_copies_keep_the_largest_id(spark):
     long = "Word " * 30_000
     rows = [(1, "Same Text", "x"), (2, "same text", "x"), (3, "same text ", "x"), (4, None, "x"), (5, "", None), (6, "É", "x"), (7, "é", "x"),
             (8, long, "x"), (9, long.upper(), "x")]
-    found = {r["doc_id"]: r for r in exact_duplicates(spark.createDataFrame(rows, SCHEMA), bucket_keys=2).collect()}
+    found = {r["doc_id"]: r for r in exact_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert {i: r["keep_id"] for i, r in found.items()} == {1: 2, 2: 2, 3: 3, 4: 5, 5: 5, 6: 6, 7: 7, 8: 9, 9: 9}
     assert [found[i]["group_size"] for i in (1, 3, 9)] == [2, 1, 2]
     assert found[4]["text_sha256"] == hashlib.sha256(b"").hexdigest()

@@ -44,13 +44,16 @@ class PieceMemory(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         word = piece.rstrip(punctuation) if self.marks_apart else piece
-        if len(word) < len(piece) and word.isalpha():
+        if len(word) < len(piece) and self.all_letters(word):
             found = self[word] + self.marks(piece[len(word):])
         else:
             found = self.compute(" " + piece)
         self[piece] = found
         return found
 
+    def all_letters(self, word: str) -> bool:
+        return word.isalpha()
+
     def marks(self, run: str) -> bytes:
         """The result for punctuation that follows letters."""
         found = self.after_letters.get(run)
@@ -100,6 +103,10 @@ class TokenIds(PieceMemory):
             text = self.tokenizer.normalizer.normalize_str(text)
         return tuple(unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
+    def all_letters(self, word: str) -> bool:
+        # Lower-casing can leave a combining mark, which the punctuation after it then joins.
+        return word.isalpha() and (word.isascii() or self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(word).isalpha())
+
     def of(self, text: str) -> bytes:
         return super().of(text.replace("\n", " ") if self.line_end_is_blank else text)
 

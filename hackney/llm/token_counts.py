@@ -129,13 +129,13 @@ class PrefixCounts(PieceMemory):
 
     def prefix_counts(self, piece: str) -> list[int]:
         """Tokens in each byte prefix of a piece."""
-        found = self.special.search(piece)
-        if not found:
-            return self.plain_counts(piece)
-        until_last = piece[:found.end() - 1]  # up to its last character, a special token is ordinary text
-        counts = self.plain_counts(until_last)
-        done = counts[len(piece[:found.start()].encode())] + 1
-        return counts + [done + n for n in self.prefix_counts(piece[found.end():])] if found.end() < len(piece) else counts + [done]
+        counts, done, at = [], 0, 0
+        for found in self.special.finditer(piece):
+            own = self.plain_counts(piece[at:found.end() - 1])  # up to its last character, a special token is ordinary text
+            counts += [done + n for n in own]
+            done += own[len(piece[at:found.start()].encode())] + 1
+            at = found.end()
+        return counts + [done + n for n in self.plain_counts(piece[at:])]
 
     def compute(self, piece: str) -> bytes:
         if piece[0] == " " and piece[1:].isalpha():

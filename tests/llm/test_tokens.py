@@ -12,7 +12,7 @@ BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, ids string"  # an extra column whose name the results use too
 # Made-up fragments that meet at awkward borders.
-FRAGMENTS = ["a", "The", " ", "  ", "\n", " ", "'", "'s", "'ll", "é", "日本", "<|endoftext|>", "<|end", "!!", ",", "12", " unlikelihood", "\x1c", "ß"]
+FRAGMENTS = ["a", "The", " ", "  ", "\n", " ", "'", "'s", "'ll", "é", "日本", "<|endoftext|>", "<|end", "!!", ",", "12", " unlikelihood", "\x1c", "ß", " TARİ", "İ", " ŉ", "ǅ"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 ROWS = [(1, "One two, three", "x"), (2, None, "x"), (3, "", "x"), (4, "word " * 3000, None), (5, "<|endoftext|> and  more", "x"), (5, "again", "x")]
 
@@ -35,6 +35,14 @@ def test_every_prefix_has_the_count_of_encoding_it(text):
     assert counts.tolist() == [len(encoded(BYTES, text[:k])) for k in range(len(text) + 1)]
 
 
+@pytest.mark.parametrize("text", ["<|endoftext|>" * 1500, "a <|endoftext|>b" * 1500, "TARİHİ, İ. Iİ!"])
+def test_ids_and_counts_of_awkward_texts(text):
+    for path in (BYTES, WORDS):
+        assert np.frombuffer(subwords.token_ids(path).of(text), "<u4").tolist() == encoded(path, text)
+    steps = token_counts.prefix_counter(BYTES).of(text)
+    assert token_counts.counts_of_prefixes(steps)[-1] == len(encoded(BYTES, text))
+
+
 def test_token_counts_of_documents(spark):
     docs = spark.createDataFrame(ROWS, SCHEMA)
     found = token_counts.token_prefixes(docs, BYTES, limit=10).collect()

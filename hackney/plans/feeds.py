@@ -11,20 +11,22 @@ its dimensions and dated, versioned snapshots.  Trip feeds instead append
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from hackney.functions import text as X
 from hackney.operators import dimensions as D
 from hackney.operators import impute as I
 from hackney.operators import profile as P
 from hackney.session import ensure_checkpoint_dir, materialize, work_dir
-from hackney.sources.monthly import read_monthly
-from hackney.sources.storage import list_folders, path_exists, write_snapshot, write_table
+from hackney.sources.monthly import delivery_name, read_monthly
+from hackney.sources.storage import (
+    read_listed, read_parts, switch_parts, table_parts, write_parts, write_snapshot, write_table,
+)
 from hackney.sources.tables import read_table, table_path
 
 log = logging.getLogger("hackney.feeds")
@@ -288,61 +290,62 @@ def prepare_trips(raw: DataFrame, service: str) -> DataFrame:
     return df.withColumn("pickup_month", F.date_format(TRIP_TIMESTAMPS[service], "yyyy-MM"))
 
 
-def write_trip_delivery(trips: DataFrame, location: str, delivery: str) -> None:
-    """Write one delivery of trips, partitioned by pickup month, in place of the
-    same delivery's earlier rows.  Stray trips of other months stay with the
-    delivery that brought them, so no load touches another one's rows."""
-    trips.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_month").parquet(
-        f"{location}/delivery={delivery}")
-
-
-def read_trip_table(spark: SparkSession, location: str) -> DataFrame:
-    """All deliveries of a service as one table.
-
-    Deliveries are read by their own schema and united by column name; a type
-    that drifted between them widens (bigint and double become double)."""
-    groups: dict[str, tuple] = {}
-    for path in sorted(list_folders(spark, location)):
-        path = f"{location}/{path}"
-        schema = spark.read.parquet(path).schema
-        # Partition inference would guess a type for the month; it is text.
-        schema = StructType([f if f.name != "pickup_month" else StructField(f.name, StringType()) for f in schema])
-        groups.setdefault(schema.json(), (schema, []))[1].append(path)
-    frames = [spark.read.schema(schema).option("basePath", location).parquet(*paths).drop("delivery") for schema, paths in groups.values()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def update_code_table(trips: DataFrame, name: str, column: str, location: str) -> DataFrame:
-    """Add the codes of a load to a code table; codes of earlier loads stay."""
-    seen = trips.select(F.col(column).cast("double").alias(column)).distinct()
-    if path_exists(trips.sparkSession, location):
-        earlier = trips.sparkSession.read.parquet(location)
-        seen = seen.union(earlier.select(F.col(earlier.columns[0]).cast("double")))
-    return write_table(D.backfill_dimension(trips.sparkSession, name, materialize(seen, "codes"), column), location)
-
-
-def load_trips(raw: DataFrame, service: str, out: str, delivery: str, profile: bool = True) -> tuple[DataFrame, dict]:
-    """Load one delivery of trip files of a service; returns (trip table, code
-    tables).  Rows are kept as delivered: nothing is dropped or filled.  A
-    delivery loaded again replaces its own rows only."""
-    spark = raw.sparkSession
-    trips = prepare_trips(raw, service)
+def write_deliveries(spark: SparkSession, paths: Sequence[str], service: str, location: str) -> dict[str, dict]:
+    """Write the trips at each path as a delivery of its own, by pickup month.
+
+    Stray trips of other months stay with the delivery that brought them, so no load touches another
+    one's rows. Files with equal schemas are written by one job. The deliveries count only once they
+    are switched in."""
+    groups: dict[str, list[tuple[str, DataFrame]]] = {}
+    for path in paths:
+        raw = read_monthly(spark, [path])
+        groups.setdefault(raw.schema.json(), []).append((delivery_name(spark, path), raw))
+    written = {}
+    for group in groups.values():
+        trips = [prepare_trips(raw, service).withColumn("delivery", F.lit(name)) for name, raw in group]
+        written |= write_parts(reduce(DataFrame.unionByName, trips), location, "delivery", [name for name, _ in group], ["pickup_month"])
+    return written
+
+
+def add_codes(trips: DataFrame, service: str, out: str) -> dict[str, DataFrame]:
+    """Add the codes of a load to the service's code tables; codes of earlier loads stay."""
+    tables = TRIP_CODE_TABLES[service]
+    if not tables:
+        return {}
+    spark = trips.sparkSession
+    codes = F.array(*[F.struct(F.lit(name).alias("name"), F.col(column).cast("double").alias("code")) for name, column in tables])
+    seen = materialize(trips.select(F.explode(codes).alias("c")).select("c.*").where("code IS NOT NULL").distinct(), "codes")
+    found = {}
+    for name, _ in tables:
+        location, new = f"{out}/tables/{name}", seen.where(F.col("name") == name).select("code")
+        if table_parts(spark, location):
+            earlier = read_parts(spark, location)
+            new = new.union(earlier.select(F.col(earlier.columns[0]).cast("double")))
+        found[name] = write_table(D.backfill_dimension(spark, name, new, "code"), location)
+    return found
+
+
+def load_trips(spark: SparkSession, paths: Sequence[str], service: str, out: str, profile: bool = True) -> tuple[DataFrame, dict]:
+    """Load trip files of a service; returns (trip table, code tables).
+
+    Rows are kept as delivered: nothing is dropped or filled. A file loaded again replaces its own
+    rows only, whichever job loads it. A load that was stopped at any point is mended by running it
+    again: until its files are switched in, readers see the table without them."""
     location = f"{out}/tables/{service}_trips"
-    write_trip_delivery(trips, location, delivery)
-    codes = {
-        name: update_code_table(trips, name, column, f"{out}/tables/{name}")
-        for name, column in TRIP_CODE_TABLES[service]
-    }
+    deliveries = write_deliveries(spark, paths, service, location)
+    trips = read_listed(spark, location, deliveries)
+    # Codes first: every trip that a reader can see has its codes.
+    codes = add_codes(trips, service, out)
+    switch_parts(spark, location, deliveries)
     if profile:
         profile_load(trips.drop("pickup_month"), f"{service}_trips")
     write_snapshot(trips, f"{out}/snapshots", f"{service}_trips")
-    return read_trip_table(spark, location), codes
+    return read_parts(spark, location), codes
 
 
 def _trip_job(spark: SparkSession, root: str, service: str) -> DataFrame:
     name = f"{service}_trips"
-    raw = read_monthly(spark, [table_path(root, name)])
-    return load_trips(raw, service, work_dir(spark, name), name)[0]
+    return load_trips(spark, [table_path(root, name)], service, work_dir(spark, name))[0]
 
 
 def load_yellow_trips(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hackney.functions.text import normalize_columns
 from hackney.plans import checks, feeds, fleet, monthly, reports, trips
 from hackney.session import work_dir
-from hackney.sources.storage import export_snapshot, write_snapshot, write_table
+from hackney.sources.storage import export_snapshot, table_folder, write_snapshot, write_table
 from hackney.sources.tables import TRIP_TABLES, REGISTRY_TABLES, REFERENCE_TABLES, register_views, read_table
 
 log = logging.getLogger("hackney.publish")
@@ -114,7 +114,7 @@ def publish_marts(spark: SparkSession, root: str, out: str | None = None, fail_o
         for name, frame in group.items():
             location = f"{out}/{name}"
             written = write_table(frame, location)
-            published.append((name, kind, written.count(), location))
+            published.append((name, kind, written.count(), table_folder(spark, location)))
     return spark.createDataFrame(published, "table_name string, kind string, rows bigint, location string")
 
 

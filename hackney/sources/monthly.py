@@ -3,6 +3,7 @@ types drift from month to month."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -29,6 +30,13 @@ def monthly_paths(root: str, service: str, months: Sequence[str], pattern: str =
     return [f"{root.rstrip('/')}/" + pattern.format(service=service, month=m) for m in months]
 
 
+def delivery_name(spark: SparkSession, path: str) -> str:
+    """A name for what lies at a path: its last part and a digest of the whole, however the path is spelt."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    return f"{p.getName().removesuffix('.parquet')}-{hashlib.sha256(full.encode()).hexdigest()[:12]}"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hackney.functions.order_stats import exact_medians
+from hackney.operators import pattern_sums as S
 from hackney.operators import profile as P
 from hackney.session import ensure_checkpoint_dir, materialize
 
@@ -447,9 +448,36 @@ def linear_fit_predict(state: DataFrame, target: str, predictors: Sequence[str],
     return _linear_predictor(predictors, intercept, coefs), values
 
 
+# Patterns of missing columns whose sums the driver holds.
+MAX_PATTERNS = 4096
+
+
+def linear_equations(df: DataFrame, columns: Sequence[str], max_rounds: int = MAX_ROUNDS, tolerance: float = TOLERANCE,
+                     max_patterns: int = MAX_PATTERNS) -> tuple[DataFrame, int]:
+    """Chained equations with least squares; returns the filled frame and the number of rounds.
+
+    Same rounds and stop rule as :func:`chained_equations`, run on sums per pattern of missing columns
+    (:mod:`hackney.operators.pattern_sums`), so the rows are read a few times whatever the number of
+    rounds. A wide table with more than ``max_patterns`` patterns takes the rounds row by row."""
+    columns = list(columns)
+    used = usable_columns(df, columns)
+    order = [used.index(c) for c in _visit_order(df, used)] if used else []
+    if not order:
+        return df, 0
+    stats = column_stats(df, used)
+    means = [stats[c]["mean"] for c in used]
+    sums = S.pattern_sums(df, used, means, max_patterns) if len(used) < 63 else None
+    if sums is None:
+        return chained_equations(df, columns, linear_fit_predict, max_rounds, tolerance)
+    limit = tolerance * max(max(abs(stats[c]["min"]), abs(stats[c]["max"])) for c in used)
+    fills, rounds = S.settled_fills(df, sums, used, means, order, limit, max_rounds)
+    log.info("least-squares equations settled after %d rounds", rounds)
+    return _restore_types(df, S.filled(df, sums, fills, used, means, order), [used[t] for t in order]), rounds
+
+
 def impute_mice_linear(df: DataFrame, columns: Sequence[str], max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Chained equations with ordinary least squares (intercept included)."""
-    return chained_equations(df, columns, linear_fit_predict, max_rounds)[0]
+    return linear_equations(df, columns, max_rounds)[0]
 
 
 def _forest_predict(state: DataFrame, target: str, predictors: Sequence[str], trees: int, seed: int) -> DataFrame:

@@ -4,8 +4,8 @@ Observed cells never change, columns NULL on every row stay NULL and are not
 used, and filled values return to the input column types (integer fills are
 truncated).  No imputer collects the table: statistics are aggregations,
 regressions are fitted from normal equations accumulated by one aggregation,
-forests are ``pyspark.ml`` estimators, and nearest neighbours are found by a
-grid search that widens step by step (see :func:`knn_fill_values`).
+forests are ``pyspark.ml`` estimators, and nearest neighbours are found
+through a tree of boxes (:mod:`hackney.operators.neighbours`).
 
 Rows are numbered once and checkpointed, so fills can be written back by row
 id and lineage is cut after each round of the iterative methods.
@@ -18,14 +18,14 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hackney.functions.order_stats import exact_medians
 from hackney.operators import pattern_sums as S
 from hackney.operators import profile as P
+from hackney.operators.neighbours import neighbour_means
 from hackney.session import ensure_checkpoint_dir, materialize
 
 log = logging.getLogger("hackney.impute")
@@ -63,10 +63,15 @@ def _restore_types(original: DataFrame, filled: DataFrame, columns: Sequence[str
         elif c in columns:
             exprs.append(F.col(c).cast(types[c]).alias(c))
         else:
-            exprs.append(F.col(c))
+            exprs.append(F.col(f"`{c}`"))
     return filled.select(*exprs)
 
 
+def fill_gap(df: DataFrame, column: str, value: F.Column) -> F.Column:
+    """The column with ``value`` where it is NULL; observed cells never leave their own type."""
+    return F.coalesce(F.col(column), value.cast(df.schema[column].dataType))
+
+
 def column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     """Count, mean, skewness, min, max and max |x| per column (one job)."""
     m = P.moments(df, columns).collect()
@@ -104,239 +109,34 @@ def impute_simple(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill NULLs with the column mean when balanced, else the median."""
     columns = list(columns)
     values = simple_fill_values(df, columns)
-    filled = df.withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.lit(v).cast("double")) for c, v in values.items() if v is not None}
-    )
-    return _restore_types(df, filled, [c for c, v in values.items() if v is not None])
+    return df.withColumns({c: fill_gap(df, c, F.lit(v)) for c, v in values.items() if v is not None})
 
 
 # ---------------------------------------------------------------------------
 # Nearest neighbours
 
 
-def _distance(q: str, d: str, p: int) -> tuple[F.Column, F.Column]:
-    """NaN-aware Euclidean distance sqrt(p/m * sum of squared differences)
-    over the m coordinates present in both arrays, and m."""
-    sq = F.zip_with(
-        F.col(q), F.col(d), lambda a, b: F.when(a.isNotNull() & b.isNotNull(), (a - b) * (a - b))
-    )
-    present = F.filter(sq, lambda x: x.isNotNull())
-    m = F.size(present)
-    total = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)
-    dist = F.when(m > 0, F.sqrt(F.lit(float(p)) / m * total))
-    return dist, m
-
-
-def _grid_columns(stats: dict, columns: Sequence[str], limit: int = 3) -> list[str]:
-    """The most spread-out columns: distances are unscaled, so they dominate
-    distances and prune candidates best."""
-    spread = [c for c in columns if stats[c]["n"] and stats[c]["std"] and stats[c]["std"] > 0]
-    spread.sort(key=lambda c: (-stats[c]["std"], -stats[c]["n"]))
-    return spread[:limit]
-
-
-_NULL_CELL = -(2**62)
-GROWTH = 3.0
-
-
-def knn_fill_values(
-    base: DataFrame,
-    columns: Sequence[str],
-    targets: DataFrame,
-    k: int = K_NEIGHBOURS,
-    exact: bool = True,
-    features: Sequence[str] | None = None,
-) -> DataFrame:
-    """Distance-weighted k-nearest-neighbour values for the (row, column)
-    cells in ``targets`` (columns ``_rid``, ``_col``).
-
-    ``base`` holds ``_rid`` and the numeric ``columns``; donors for a cell of
-    column c are rows with c observed that share at least one observed
-    feature with the row.  Distances use the ``features`` (default: all
-    columns) present in both rows, scaled by p/m.
-
-    Search: rows are placed on a grid of cell width R over up to three
-    well-spread feature columns; a target looks at its neighbouring cells
-    (and the cells of donors missing a grid column).  Any donor outside them
-    differs by more than R in a shared grid column, so its distance exceeds
-    R.  A target is settled once its k-th nearest candidate lies within R
-    (ties at that distance all count); the others are searched again with R
-    grown threefold, until R spans every grid column.  With ``exact=False`` a target
-    is settled once its k-th candidate lies within 3R, which bounds the
-    k-th distance to three times the true one and saves search rounds.
-
-    Returns ``_rid``, ``_col`` and ``_fill`` (NULL where no donor exists).
-    """
-    spark = base.sparkSession
-    columns = list(columns)
-    features = list(features or columns)
-    p = len(features)
-    stats = column_stats(base, features)
-    grid = _grid_columns(stats, features)
-    span = max([stats[g]["max"] - stats[g]["min"] for g in grid] or [0.0])
-    col_index = {c: i for i, c in enumerate(columns)}
-
-    feats = F.array(*[F.col(f).cast("double") for f in features])
-    vals = F.array(*[F.col(c).cast("double") for c in columns])
-    points = base.select(RID, feats.alias("_f"), vals.alias("_v"), *[F.col(g).cast("double").alias(f"_g{i}") for i, g in enumerate(grid)])
-    points = points.checkpoint(eager=True)
-
-    pending = (
-        targets.join(points, RID)
-        .withColumn("_ci", F.element_at(F.create_map(*[x for c, i in col_index.items() for x in (F.lit(c), F.lit(i + 1))]), F.col("_col")))
-        .checkpoint(eager=True)
-    )
-    width = max(min([stats[g]["std"] for g in grid] or [1.0]) * 0.2, 1e-9) if grid else 1.0
-    results = []
-    if not grid:
-        # Every feature is constant: all donors sharing a feature are at
-        # distance 0, so each cell takes the mean of its column's donors.
-        means = [F.avg(F.col(c)).alias(c) for c in columns]
-        row = base.agg(*means).first()
-        fills = pending.select(RID, "_col").withColumn(
-            "_fill", F.element_at(F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(row[c]).cast("double"))]), F.col("_col"))
-        )
-        return fills
-    patterns = None
-    while True:
-        if pending.isEmpty():
-            break
-        log.info("neighbour search step: width %g (grid span %g)", width, span)
-        final = width >= span
-        cand, patterns = _candidates(pending, points, grid, width, stats, patterns)
-        dist, m = _distance("_qf", "_df", p)
-        scored = (
-            cand.withColumn("_y", F.element_at("_dv", F.col("_ci")))
-            .where(F.col("_y").isNotNull() & (F.col(RID) != F.col("_drid")))
-            .withColumn("_m", m)
-            .where(F.col("_m") > 0)
-            .withColumn("_d", dist)
-            .select(RID, "_col", "_y", "_d")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        cell = Window.partitionBy(RID, "_col")
-        ranked = scored.withColumn("_rn", F.row_number().over(cell.orderBy("_d"))).withColumn(
-            "_cnt", F.count(F.lit(1)).over(cell)
-        )
-        kth = ranked.where(F.col("_rn") == F.least(F.col("_cnt"), F.lit(k))).select(
-            RID, "_col", F.col("_d").alias("_dk"), "_cnt"
-        )
-        if exact:
-            settled_cond = ((F.col("_cnt") >= k) & (F.col("_dk") <= F.lit(width))) | F.lit(final)
-        else:
-            # A missed donor is farther than R, so the k-th distance found is
-            # at most three times the true one.
-            settled_cond = ((F.col("_cnt") >= k) & (F.col("_dk") <= F.lit(3 * width))) | F.lit(final)
-        chosen = scored.join(kth, [RID, "_col"]).where(F.col("_d") <= F.col("_dk"))
-        res = (
-            chosen.groupBy(RID, "_col", "_dk", "_cnt")
-            .agg(
-                F.min("_d").alias("_dmin"),
-                F.avg(F.when(F.col("_d") == 0, F.col("_y"))).alias("_zero_mean"),
-                F.sum(F.try_divide(F.col("_y"), F.col("_d"))).alias("_wy"),
-                F.sum(F.try_divide(F.lit(1.0), F.col("_d"))).alias("_w"),
-            )
-            .select(
-                RID, "_col", settled_cond.alias("_settled"),
-                F.when(F.col("_dmin") == 0, F.col("_zero_mean")).otherwise(F.col("_wy") / F.col("_w")).alias("_fill"),
-            )
-            .checkpoint(eager=True)
-        )
-        scored.unpersist()
-        log.info("neighbour search step done: width %g", width)
-        results.append(res.where("_settled").select(RID, "_col", "_fill"))
-        if final:
-            # Targets without any donor get no fill here.
-            missing = pending.select(RID, "_col").join(res.select(RID, "_col"), [RID, "_col"], "left_anti")
-            results.append(missing.withColumn("_fill", F.lit(None).cast("double")))
-            break
-        settled = res.where("_settled").select(RID, "_col")
-        pending = materialize(pending.join(settled, [RID, "_col"], "left_anti"), "neighbour_search")
-        width *= GROWTH
-    if not results:
-        return spark.createDataFrame([], f"{RID} bigint, _col string, _fill double")
-    return reduce(lambda a, b: a.unionByName(b), results)
-
-
-def _candidates(pending: DataFrame, points: DataFrame, grid: list[str], width: float, stats: dict,
-                patterns: list | None = None) -> tuple[DataFrame, list]:
-    """Pair each pending target with the donors in its neighbouring cells."""
-    q = pending.select(RID, "_col", "_ci", F.col("_f").alias("_qf"), *[f"_g{i}" for i in range(len(grid))])
-    d = points.select(F.col(RID).alias("_drid"), F.col("_f").alias("_df"), F.col("_v").alias("_dv"),
-                      *[f"_g{i}" for i in range(len(grid))])
-    def cell(i: int) -> F.Column:
-        g = grid[i]
-        return F.floor((F.col(f"_g{i}") - F.lit(stats[g]["min"])) / F.lit(width)).cast("long")
-
-    # Target side: for each grid column it has, its cell and both neighbours,
-    # plus the cell of donors missing that column; a grid column the target
-    # lacks is matched by any donor cell (pattern bit off).
-    opts = []
-    for i in range(len(grid)):
-        c = cell(i)
-        opts.append(
-            F.when(
-                F.col(f"_g{i}").isNotNull(),
-                F.array(c - 1, c, c + 1, F.lit(_NULL_CELL).cast("long")),
-            ).otherwise(F.array(F.lit(None).cast("long")))
-        )
-    pattern = reduce(lambda a, b: a + b, [F.when(F.col(f"_g{i}").isNotNull(), 2**i).otherwise(0) for i in range(len(grid))])
-    qk = q.withColumn("_pat", pattern)
-    for i in range(len(grid)):
-        qk = qk.withColumn(f"_k{i}", F.explode(opts[i]))
-    qk = qk.drop(*[f"_g{i}" for i in range(len(grid))])
-
-    # Donor side: one key per target pattern present, keeping the cells of
-    # the pattern's grid columns only.
-    if patterns is None:
-        # At most 2^3 grid patterns; later rounds only see a subset of them.
-        patterns = [r["_pat"] for r in qk.select("_pat").distinct().collect()]
-    dk_parts = []
-    for pat in patterns:
-        keys = []
-        for i in range(len(grid)):
-            if pat & (1 << i):
-                keys.append(F.coalesce(cell(i), F.lit(_NULL_CELL).cast("long")).alias(f"_k{i}"))
-            else:
-                keys.append(F.lit(None).cast("long").alias(f"_k{i}"))
-        dk_parts.append(d.select("_drid", "_df", "_dv", F.lit(pat).alias("_pat"), *keys))
-    dk = reduce(lambda a, b: a.unionByName(b), dk_parts)
-    on = [qk["_pat"] == dk["_pat"]] + [qk[f"_k{i}"].eqNullSafe(dk[f"_k{i}"]) for i in range(len(grid))]
-    return qk.join(dk, on).select(RID, "_col", "_ci", "_qf", "_drid", "_df", "_dv"), patterns
-
-
-def missing_cells(base: DataFrame, columns: Sequence[str], require_observed: bool = True) -> DataFrame:
-    """(_rid, _col) for every NULL cell of the columns, in rows that have at
-    least one observed value among them."""
-    cells = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
-    any_observed = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
-    rows = base.where(any_observed) if require_observed else base
-    return rows.select(RID, F.explode(F.array_compact(cells)).alias("_col"))
-
-
-def _write_back(base: DataFrame, fills: DataFrame, columns: Sequence[str], defaults: dict) -> DataFrame:
-    wide = fills.groupBy(RID).pivot("_col", list(columns)).agg(F.first("_fill"))
-    wide = wide.select(RID, *[F.col(c).alias(f"_fill_{c}") for c in columns])
-    joined = base.join(wide, RID, "left")
-    return joined.withColumns(
-        {
-            c: F.coalesce(F.col(c).cast("double"), F.col(f"_fill_{c}"), F.lit(defaults.get(c)).cast("double"))
-            for c in columns
-        }
-    ).drop(*[f"_fill_{c}" for c in columns])
+def attach_neighbour_means(df: DataFrame, features: Sequence[str], columns: Sequence[str], k: int, exact: bool = True) -> DataFrame:
+    """Add ``_fill_<column>``: the mean of the nearest donors for each NULL cell of ``columns``, else NULL."""
+    fills = neighbour_means(df, features, columns, k, exact)
+    keys = list(dict.fromkeys([*features, *columns]))
+    found = fills.select(*[F.col(c).alias(f"_key_{c}") for c in keys], *[F.col(f"fill_{c}").alias(f"_fill_{c}") for c in columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).cast("double").eqNullSafe(F.col(f"_key_{c}")) for c in keys])
+    return df.join(found, same, "left").drop(*[f"_key_{c}" for c in keys])
 
 
 def impute_knn(df: DataFrame, columns: Sequence[str], k: int = K_NEIGHBOURS, exact: bool = True) -> DataFrame:
-    """Fill each NULL with the 1/distance-weighted mean of its k nearest
-    donors (exact search; see :func:`knn_fill_values`).  Donors at distance
+    """Fill each NULL with the 1/distance-weighted mean of its k nearest donors
+    (:func:`hackney.operators.neighbours.neighbour_means`).  Donors at distance
     0 win outright; a cell with no donor gets the column mean."""
     columns = list(columns)
-    base = with_row_ids(df)
-    used = usable_columns(base, columns)
-    stats = column_stats(base, used)
-    fills = knn_fill_values(base, used, missing_cells(base, used), k=k, exact=exact)
-    filled = _write_back(base, fills, used, {c: stats[c]["mean"] for c in used})
-    return _restore_types(df, filled.drop(RID), used)
+    used = usable_columns(df, columns)
+    if not used:
+        return df
+    stats = column_stats(df, used)
+    joined = attach_neighbour_means(df, used, used, k, exact)
+    return joined.select(*[
+        fill_gap(df, c, F.coalesce(F.col(f"_fill_{c}"), F.lit(stats[c]["mean"]))).alias(c) if c in used else F.col(f"`{c}`") for c in df.columns])
 
 
 # ---------------------------------------------------------------------------
@@ -472,7 +272,7 @@ def linear_equations(df: DataFrame, columns: Sequence[str], max_rounds: int = MA
     limit = tolerance * max(max(abs(stats[c]["min"]), abs(stats[c]["max"])) for c in used)
     fills, rounds = S.settled_fills(df, sums, used, means, order, limit, max_rounds)
     log.info("least-squares equations settled after %d rounds", rounds)
-    return _restore_types(df, S.filled(df, sums, fills, used, means, order), [used[t] for t in order]), rounds
+    return S.filled(df, sums, fills, used, means, order), rounds
 
 
 def impute_mice_linear(df: DataFrame, columns: Sequence[str], max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -561,9 +361,8 @@ def impute_mice_voting(
         # Neighbour regression over the other columns' current (complete)
         # values, with the target's observed rows as donors.
         base = state.select(RID, *predictors, F.when(~F.col(f"_miss_{target}"), F.col(target)).alias(target))
-        cells = state.where(F.col(f"_miss_{target}")).select(RID, F.lit(target).alias("_col"))
-        neighbours = knn_fill_values(base, [target], cells, k=k, exact=True, features=predictors)
-        return forest.join(neighbours.select(RID, "_fill"), RID, "left").select(
+        neighbours = attach_neighbour_means(base, predictors, [target], k).select(RID, F.col(f"_fill_{target}").alias("_fill"))
+        return forest.join(neighbours, RID, "left").select(
             RID, ((F.col("_pred") + F.coalesce(F.col("_fill"), F.col("_pred"))) / 2).alias("_pred")
         )
 
@@ -662,5 +461,5 @@ def impute_auto(
 
 __all__ = [
     "impute_simple", "impute_knn", "impute_mice_linear", "impute_mice_forest", "impute_mice_voting",
-    "choose_imputer", "impute_auto", "knn_fill_values", "chained_equations",
+    "choose_imputer", "impute_auto", "chained_equations",
 ]

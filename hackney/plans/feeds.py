@@ -23,6 +23,7 @@ from hackney.operators import dimensions as D
 from hackney.operators import impute as I
 from hackney.operators import profile as P
 from hackney.session import ensure_checkpoint_dir, materialize, work_dir
+from hackney.sources.extracts import scan_csv
 from hackney.sources.monthly import delivery_name, read_monthly
 from hackney.sources.storage import (
     read_listed, read_parts, switch_parts, table_parts, write_parts, write_snapshot, write_table,
@@ -115,6 +116,11 @@ MONTHLY_REPORT = FeedSpec(
 
 ZONES = FeedSpec("taxi_zone_lookup")
 AIR_QUALITY = FeedSpec("hourly_monitoring")
+NEIGHBORHOOD_AIR_QUALITY = FeedSpec("aqe")
+NEIGHBORHOOD_AIR_QUALITY_COLUMNS = {
+    "ntacode": "string", "nta_name": "string", "pm25_avg": "double", "no2_avg": "double", "traffic_density": "double",
+    "building_emissions": "double", "industrial_area_pct": "double",
+}
 NEIGHBORHOOD_SHAPES = FeedSpec("ny_nta", casts={"shape_leng": "double", "shape_area": "double"}, fill=False)
 GEOMETRY = FeedSpec("taxi_zone_geo", casts={"shape_leng": "double", "shape_area": "double"}, fill=False)
 METER_SHOPS = FeedSpec("shl_meter_shops", clocks={"time": "hhmm"}, casts={"date": "timestamp_ntz"})
@@ -259,6 +265,13 @@ def load_air_quality(spark: SparkSession, root: str) -> DataFrame:
     return result.fact
 
 
+def load_neighborhood_air_quality(spark: SparkSession, extract: str, out: str) -> DataFrame:
+    """Load air quality per neighbourhood from a headed CSV extract, gaps filled."""
+    result = run_feed(scan_csv(spark, extract, NEIGHBORHOOD_AIR_QUALITY_COLUMNS), NEIGHBORHOOD_AIR_QUALITY, f"{out}/tables", f"{out}/snapshots")
+    log.warning("neighbourhood air quality filled by the %s imputer", result.method)
+    return result.fact
+
+
 def load_meter_shops(raw: DataFrame, out: str) -> DataFrame:
     """Load the taximeter shop list: typed date, ``HH:mm`` time, gaps filled."""
     return run_feed(raw, METER_SHOPS, f"{out}/tables", f"{out}/snapshots").fact

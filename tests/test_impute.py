@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hackney.operators import impute as I
+from hackney.operators.neighbours import neighbour_means
 
 
 def _brute_knn(x, k):
@@ -52,6 +53,60 @@ def test_knn_matches_brute_force(spark):
     np.testing.assert_allclose(got[rows], expected[rows], rtol=1e-9, atol=1e-9)
 
 
+@pytest.mark.parametrize("cell", [8, 512])
+def test_neighbour_cells_miss_no_donor(spark, cell):
+    rng = np.random.default_rng(12)
+    x = np.round(rng.normal(size=(400, 3)) * [1, 20, 3])
+    x[rng.random(x.shape) < 0.2] = np.nan
+    x[:60] = x[100]  # equal rows count once each
+    x[60:90, 0] = 7.0
+    df = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in row) for row in x], "a double, b double, c double")
+    expected = _brute_knn(x, 7)
+    found = {tuple(r[:3]): r[3:] for r in neighbour_means(df, "abc", "abc", 7, cell=cell).collect()}
+    for row, filled in zip(x, expected):
+        if np.isnan(row).any() and not np.isnan(row).all():
+            fills = found[tuple(None if np.isnan(v) else v for v in row)]
+            for value, fill, right in zip(row, fills, filled):
+                assert fill is None if not np.isnan(value) else fill == pytest.approx(right)
+
+
+def _chained_least_squares(x, rounds, tolerance=1e-3):
+    missing, means = np.isnan(x), np.nanmean(x, axis=0)
+    now = np.where(missing, means, x)
+    for turn in range(1, rounds + 1):
+        before = now.copy()
+        for c in sorted(np.flatnonzero(missing.any(axis=0)), key=lambda c: missing[:, c].sum()):
+            rest, seen = np.delete(now, c, axis=1), ~missing[:, c]
+            middle = rest[seen].mean(axis=0)
+            slopes = np.linalg.lstsq(rest[seen] - middle, x[seen, c] - x[seen, c].mean(), rcond=None)[0]
+            now[~seen, c] = x[seen, c].mean() + (rest[~seen] - middle) @ slopes
+        if np.abs(now - before).sum(axis=1).max() < tolerance * np.nanmax(np.abs(x)):
+            break
+    return now, turn
+
+
+@pytest.mark.parametrize("rounds, patterns", [(100, 4096), (2, 4096), (100, 1)])  # 1: row by row instead of on sums
+def test_linear_equations_equal_a_row_by_row_computation(spark, rounds, patterns):
+    rng = np.random.default_rng(21)
+    x = rng.normal(size=(300, 2)) @ rng.normal(size=(2, 4)) + rng.normal(scale=0.5, size=(300, 4)) + [0, 50, -3, 7]
+    x = np.column_stack([x, np.full(300, 4.0)])  # a constant column
+    x[rng.random(x.shape) < 0.25] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) + (i,) for i, row in enumerate(x)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double, `odd.name` int")
+    out, turns = I.linear_equations(df, list("abcde"), rounds, max_patterns=patterns)
+    expected, expected_turns = _chained_least_squares(x, rounds)
+    found = np.array(sorted(out.collect(), key=lambda r: r[5]), float)[:, :5]
+    assert turns == expected_turns
+    np.testing.assert_allclose(found, expected, rtol=1e-7, atol=1e-7)
+
+
+def test_observed_integers_never_pass_through_doubles(spark):
+    big = 2**60 + 1
+    df = spark.createDataFrame([(big, 1.0), (5, 2.0), (None, 3.0), (7, None)], "n bigint, v double")
+    for fill in (I.impute_simple, I.impute_mice_linear, I.impute_knn):
+        assert {big, 5, 7} <= {r["n"] for r in fill(df, ["n", "v"]).collect()}
+
+
 def test_simple_uses_median_for_skewed_and_keeps_types(spark):
     df = spark.createDataFrame([(1, 1.0), (2, None), (100, 3.0), (None, 2.0)], "n bigint, v double")
     out = I.impute_simple(df, ["n", "v"])

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -25,7 +26,7 @@ from pyspark.sql.types import IntegralType
 from hackney.functions.order_stats import exact_medians
 from hackney.operators import pattern_sums as S
 from hackney.operators import profile as P
-from hackney.operators.neighbours import neighbour_means
+from hackney.operators.neighbours import nearest_means, neighbour_means
 from hackney.session import ensure_checkpoint_dir, materialize
 
 log = logging.getLogger("hackney.impute")
@@ -280,72 +281,77 @@ def impute_mice_linear(df: DataFrame, columns: Sequence[str], max_rounds: int =
     return linear_equations(df, columns, max_rounds)[0]
 
 
-def _forest_predict(state: DataFrame, target: str, predictors: Sequence[str], trees: int, seed: int) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
-
-    assembler = VectorAssembler(inputCols=list(predictors), outputCol="_features")
-    train = assembler.transform(state.where(~F.col(f"_miss_{target}"))).select("_features", F.col(target).alias("_label"))
-    model = RandomForestRegressor(
-        featuresCol="_features", labelCol="_label", numTrees=trees, seed=seed, predictionCol="_pred"
-    ).fit(train)
-    todo = assembler.transform(state.where(F.col(f"_miss_{target}")))
-    return model.transform(todo).select(RID, "_pred")
+# Most donors that every task holds at once; more are searched through the tree of boxes.
+HELD_DONORS = 50_000
 
 
-def _joined_prediction(state: DataFrame, target: str, preds: DataFrame) -> DataFrame:
-    return state.join(preds.withColumnRenamed("_pred", "_new"), RID, "left").withColumn(
-        target, F.when(F.col(f"_miss_{target}"), F.col("_new")).otherwise(F.col(target))
-    ).drop("_new")
+def chained_models(df: DataFrame, columns: Sequence[str], predict, max_rounds: int = MAX_ROUNDS,
+                   tolerance: float = TOLERANCE) -> tuple[DataFrame, int]:
+    """As :func:`chained_equations`, for models that are more than a linear formula.
 
-
-def chained_equations_frames(
-    df: DataFrame,
-    columns: Sequence[str],
-    predict_rows,
-    max_rounds: int = MAX_ROUNDS,
-    tolerance: float = TOLERANCE,
-) -> tuple[DataFrame, int]:
-    """As :func:`chained_equations`, for models that predict a frame of
-    (_rid, _pred) for the originally NULL rows of the target."""
-    columns = list(columns)
-    base = with_row_ids(df)
-    used = usable_columns(base, columns)
-    stats = column_stats(base, used)
-    order = _visit_order(base, used)
+    ``predict(state, target, predictors)`` fits on the rows where the target was observed and returns
+    ``state`` with a column ``_pred``, evaluated in place. Rows stay where they are; the state is kept
+    in memory from column to column and written once a round, which also bounds its lineage."""
+    used = usable_columns(df, columns)
+    order = _visit_order(df, used) if used else []
     if not order:
         return df, 0
-    scale = max(max(abs(stats[c]["min"]), abs(stats[c]["max"])) for c in used)
-    limit = tolerance * scale
-    state = base.withColumns({f"_miss_{c}": F.col(c).isNull() for c in used})
-    state = state.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(stats[c]["mean"])) for c in used})
-    state = state.checkpoint(eager=True)
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        state = state.withColumns({f"_prev_{c}": F.col(c) for c in order})
+    stats = column_stats(df, used)
+    limit = tolerance * max(max(abs(stats[c]["min"]), abs(stats[c]["max"])) for c in used)
+    state = df.withColumns({f"_given_{c}": F.col(c) for c in used}).withColumns({f"_miss_{c}": F.col(c).isNull() for c in used})
+    state = materialize(state.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(stats[c]["mean"])) for c in used}), "imputation-state")
+    change = reduce(lambda a, b: a + b, [F.abs(F.col(c) - F.col(f"_prev_{c}")) for c in order])
+    rounds, largest = 0, float("inf")
+    while rounds < max_rounds and largest >= limit:
+        kept = [state.withColumns({f"_prev_{c}": F.col(c) for c in order})]
         for target in order:
-            predictors = [c for c in used if c != target]
-            preds = predict_rows(state, target, predictors)
-            state = materialize(_joined_prediction(state, target, preds), "imputation_state")
-        change = reduce(lambda a, b: a + b, [F.abs(F.col(c) - F.col(f"_prev_{c}")) for c in order])
+            predicted = predict(kept[-1], target, [c for c in used if c != target])
+            kept.append(predicted.withColumn(target, F.when(F.col(f"_miss_{target}"), F.col("_pred")).otherwise(F.col(target))).drop("_pred").persist())
+        state = materialize(kept[-1], "imputation-state")
+        for frame in kept[1:]:
+            frame.unpersist()
         largest = state.agg(F.max(change)).first()[0] or 0.0
         state = state.drop(*[f"_prev_{c}" for c in order])
-        log.info("chained equations round %d: largest change %g (limit %g)", rounds, largest, limit)
-        if largest < limit:
-            break
-    out = state.drop(RID, *[f"_miss_{c}" for c in used])
-    return _restore_types(df, out, used), rounds
+        rounds += 1
+        log.info("chained models round %d: largest change %g (limit %g)", rounds, largest, limit)
+    return state.select(*[F.coalesce(F.col(f"_given_{c}"), F.col(c).cast(df.schema[c].dataType)).alias(c) if c in used else F.col(f"`{c}`")
+                          for c in df.columns]), rounds
+
+
+def _forest(state: DataFrame, target: str, predictors: Sequence[str], trees: int, seed: int) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    assembled = VectorAssembler(inputCols=list(predictors), outputCol="_features").transform(state)
+    forest = RandomForestRegressor(featuresCol="_features", labelCol=target, numTrees=trees, seed=seed, predictionCol="_pred")
+    return forest.fit(assembled.where(~F.col(f"_miss_{target}")).select("_features", target)).transform(assembled).drop("_features")
+
+
+def _neighbours(state: DataFrame, target: str, predictors: Sequence[str], k: int) -> DataFrame:
+    """Add ``_near``, the mean of the nearest rows where the target was observed."""
+    missing = F.col(f"_miss_{target}")
+    donors = state.where(~missing).groupBy(*predictors, target).agg(F.count("*").alias("_weight")).limit(HELD_DONORS + 1).toArrow()
+    if donors.num_rows > HELD_DONORS:
+        gaps = state.withColumn("_target", F.when(~missing, F.col(target)))
+        return attach_neighbour_means(gaps, predictors, ["_target"], k).withColumnRenamed("_fill__target", "_near").drop("_target")
+    table = np.column_stack([c.to_numpy() for c in donors.columns]).astype(float)
+
+    @F.pandas_udf("double")
+    def near(rows: pd.Series) -> pd.Series:
+        found = pd.Series(np.nan, rows.index)
+        asked = rows.notna()
+        if asked.any():
+            found[asked] = nearest_means(np.stack(rows[asked]), table[:, :-2], table[:, -2], table[:, -1], k)
+        return found
+
+    return state.withColumn("_near", near(F.when(missing, F.array(*predictors))))
 
 
 def impute_mice_forest(
     df: DataFrame, columns: Sequence[str], max_rounds: int = MAX_ROUNDS, trees: int = 100, seed: int = 7
 ) -> DataFrame:
     """Chained equations with a seeded random forest per column."""
-
-    def predict(state, target, predictors):
-        return _forest_predict(state, target, predictors, trees, seed)
-
-    return chained_equations_frames(df, columns, predict, max_rounds)[0]
+    return chained_models(df, columns, lambda state, target, predictors: _forest(state, target, predictors, trees, seed), max_rounds)[0]
 
 
 def impute_mice_voting(
@@ -357,16 +363,10 @@ def impute_mice_voting(
     rows where the target was observed."""
 
     def predict(state, target, predictors):
-        forest = _forest_predict(state, target, predictors, trees, seed)
-        # Neighbour regression over the other columns' current (complete)
-        # values, with the target's observed rows as donors.
-        base = state.select(RID, *predictors, F.when(~F.col(f"_miss_{target}"), F.col(target)).alias(target))
-        neighbours = attach_neighbour_means(base, predictors, [target], k).select(RID, F.col(f"_fill_{target}").alias("_fill"))
-        return forest.join(neighbours, RID, "left").select(
-            RID, ((F.col("_pred") + F.coalesce(F.col("_fill"), F.col("_pred"))) / 2).alias("_pred")
-        )
-
-    return chained_equations_frames(df, columns, predict, max_rounds)[0]
+        voted = _neighbours(_forest(state, target, predictors, trees, seed), target, predictors, k)
+        return voted.withColumn("_pred", (F.col("_pred") + F.col("_near")) / 2).drop("_near")
+
+    return chained_models(df, columns, predict, max_rounds)[0]
 
 
 # ---------------------------------------------------------------------------

@@ -120,6 +120,24 @@ def distances(points: np.ndarray, donors: np.ndarray) -> np.ndarray:
         return np.where(shared > 0, np.sqrt(points.shape[1] / shared * total), np.inf)
 
 
+def nearest_means(points: np.ndarray, donors: np.ndarray, values: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The 1/distance-weighted mean of each point's ``k`` nearest donors, copies counted, by comparing it with all."""
+    found = np.empty(len(points))
+    step = max(1, (1 << 20) // max(1, len(donors)))
+    for start in range(0, len(points), step):
+        far = distances(points[start:start + step], donors)
+        order = np.argpartition(far, min(k, len(donors)) - 1, axis=1)[:, :k] if len(donors) > k else np.tile(np.arange(len(donors)), (len(far), 1))
+        near = np.take_along_axis(far, order, axis=1)
+        ranked = np.argsort(near, axis=1)
+        seen = np.cumsum(np.take_along_axis(weights[order], ranked, axis=1), axis=1)
+        kth = np.take_along_axis(np.take_along_axis(near, ranked, axis=1), np.minimum((seen < k).sum(axis=1), seen.shape[1] - 1)[:, None], axis=1)
+        equal = far == 0
+        with np.errstate(divide="ignore"):
+            weight = np.where(equal.any(axis=1)[:, None], equal, np.where(far <= kth, 1 / far, 0)) * weights
+        found[start:start + step] = weight @ values / weight.sum(axis=1)
+    return found
+
+
 def _rows(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     """Lists of equal length as a matrix, with NaN for NULL."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -94,6 +94,10 @@ class TokenIds(PieceMemory):
         if self.units(" ab,.") != (*self.units(" ab"), ",."):
             self.lead, self.marks_apart = None, False
         normalizer = self.tokenizer.normalizer
+        self.merge = self.tokenizer.model.tokenize
+        self.normal = normalizer.normalize_str if normalizer else str
+        # Up to here, the vocabulary takes letters for letters.
+        self.plain = "\xff" if self.normal("".join(filter(str.isalpha, map(chr, range(128, 256))))).isalpha() else "\x7f"
         self.line_end_is_blank = normalizer is not None and normalizer.normalize_str("a\nb") == normalizer.normalize_str("a b")
         self.names = {byte: name for name, byte in byte_names().items()}
 
@@ -105,7 +109,18 @@ class TokenIds(PieceMemory):
 
     def all_letters(self, word: str) -> bool:
         # Lower-casing can leave a combining mark, which the punctuation after it then joins.
-        return word.isalpha() and (word.isascii() or self.tokenizer.normalizer is None or self.tokenizer.normalizer.normalize_str(word).isalpha())
+        return word.isalpha() and (word.isascii() or max(word) <= self.plain or self.normal(word).isalpha())
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.lead is None or not (piece.isascii() and piece.isalpha()):
+            return super().__missing__(piece)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[piece] = self.merged(self.lead + (piece.lower() if self.folds else piece))
+        return found
+
+    def merged(self, unit: str) -> bytes:
+        return array("I", [token.id for token in self.merge(unit)]).tobytes()
 
     def of(self, text: str) -> bytes:
         return super().of(text.replace("\n", " ") if self.line_end_is_blank else text)
@@ -117,7 +132,7 @@ class TokenIds(PieceMemory):
                 word = word.lower() if self.folds else word
                 if not word.isascii():
                     word = word.encode().decode("latin-1").translate(self.names)
-                return array("I", [token.id for token in self.tokenizer.model.tokenize(self.lead + word)]).tobytes()
+                return self.merged(self.lead + word)
         return self.encoded(piece)
 
     def encoded(self, piece: str) -> bytes:

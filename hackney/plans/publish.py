@@ -9,6 +9,7 @@ pass-through tables beside them.  It returns one row per published table.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,12 @@ def monthly_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
-def publish_marts(spark: SparkSession, root: str, out: str | None = None, fail_on_violation: bool = False) -> DataFrame:
-    """Build and export every mart; returns (table_name, kind, rows, location)."""
+def publish_marts(spark: SparkSession, root: str, out: str | None = None, fail_on_violation: bool = False,
+                  loaded: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Build and export every mart; returns (table_name, kind, rows, location).
+
+    ``loaded`` names tables of other feeds, such as the meter shops and driver applications, to pass
+    through beside the zones, base licences and fuel types."""
     out = out or work_dir(spark, "published")
     register_views(spark, root, (*TRIP_TABLES, *REGISTRY_TABLES, *REFERENCE_TABLES))
     published = []
@@ -109,6 +114,7 @@ def publish_marts(spark: SparkSession, root: str, out: str | None = None, fail_o
         "taxi_zone_lookup": zones,
         "agg_base_license": base_report.dimensions["agg_base_license"],
         "veh": vehicles.dimensions["veh"],
+        **(loaded or {}),
     }
     for kind, group in (("mart", frames), ("pass-through", passthrough)):
         for name, frame in group.items():
@@ -116,7 +122,3 @@ def publish_marts(spark: SparkSession, root: str, out: str | None = None, fail_o
             written = write_table(frame, location)
             published.append((name, kind, written.count(), table_folder(spark, location)))
     return spark.createDataFrame(published, "table_name string, kind string, rows bigint, location string")
-
-
-def publish_marts_job(spark: SparkSession, root: str) -> DataFrame:
-    return publish_marts(spark, root)

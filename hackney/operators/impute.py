@@ -3,12 +3,10 @@
 Observed cells never change, columns NULL on every row stay NULL and are not
 used, and filled values return to the input column types (integer fills are
 truncated).  No imputer collects the table: statistics are aggregations,
-regressions are fitted from normal equations accumulated by one aggregation,
-forests are ``pyspark.ml`` estimators, and nearest neighbours are found
-through a tree of boxes (:mod:`hackney.operators.neighbours`).
-
-Rows are numbered once and checkpointed, so fills can be written back by row
-id and lineage is cut after each round of the iterative methods.
+least-squares rounds run on sums per pattern of missing columns
+(:mod:`hackney.operators.pattern_sums`), forests are ``pyspark.ml`` estimators
+that predict in place, and nearest neighbours are found through a tree of
+boxes (:mod:`hackney.operators.neighbours`).
 """
 
 from __future__ import annotations

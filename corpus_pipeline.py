@@ -55,9 +55,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.training_order(docs)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Deal rows to partitions in the order they were written in.
+
+    Spark numbers the files of a sorted table in order but reads them by size. Rows that don't come
+    from files keep the order they have."""
+    place = {"_file": F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long"),
+             "_block": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
+    return docs.withColumns(place).repartitionByRange(*place).sortWithinPartitions(*place).drop(*place)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences; one row per piece of a document."""
-    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Tokenise the documents and pack them into sequences numbered in training order; one row per piece of a document."""
+    return packing.pack(in_written_order(docs), tokenizer_path("byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -16,6 +16,8 @@ LENGTH = 1024
 OPEN_WINDOWS = 16
 # Partitions whose unfinished windows one task merges.
 FAN_IN = 32
+# Where the partition and the merge round stand in a sequence's number.
+PART_BITS, ROUND_BITS = 36, 32
 FIELDS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids", "part", "open"]
 
 
@@ -25,11 +27,14 @@ class Packer:
     A piece is ``(doc_id, start, doc_tokens, ids)`` with four bytes per id. It goes to the window
     that it fills best. When none has room and no further window may be opened, the fullest one is
     topped up with the head of the piece and emitted, so only windows left at the end are short.
+
+    Windows are numbered as they are emitted, after those of earlier partitions: a number holds the
+    partition that the last piece came from, the merge round, and a count.
     """
 
-    def __init__(self, part: int, length: int, open_windows: int, first_id: int = 0):
+    def __init__(self, part: int, length: int, open_windows: int, merge_round: int = 0):
         self.part, self.length, self.limit = part, length, open_windows
-        self.next_id = first_id + (part << 28)
+        self.origin, self.count = part, merge_round << ROUND_BITS
         self.windows: list[list] = []  # [free places, pieces]
 
     def add(self, doc_id, start: int, doc_tokens: int, ids: bytes):
@@ -55,8 +60,8 @@ class Packer:
                 yield from self.rows(window, False)
 
     def rows(self, window, is_open: bool):
-        offset, number = 0, self.next_id
-        self.next_id += 1
+        offset, number = 0, (self.origin << PART_BITS) + self.count
+        self.count += 1
         for doc_id, start, doc_tokens, ids in window[1]:
             yield doc_id, start, len(ids) // 4, doc_tokens, number, offset, ids, self.part, is_open
             offset += len(ids) // 4
@@ -82,7 +87,9 @@ def pack(docs: DataFrame, path: str, end_id: int = 0, length: int = LENGTH, open
 
     Every partition packs its own documents and passes on at most ``open_windows`` short windows.
     These are merged for groups of partitions, then for groups of groups, until one window is left
-    short. Documents are cut where a window ends; each id lies in exactly one piece.
+    short. Documents are cut where a window ends; each id lies in exactly one piece. Sequences are
+    numbered in the order of the partitions and of the documents within them, so sorted documents
+    give sequences in about the same order; merged windows follow the partition that filled them.
 
     Returns one row per piece: ``doc_id, start`` (the document's ids before it)``, length,
     doc_tokens`` (with the end id)``, sequence_id, offset`` (its place there) and ``ids`` (unsigned
@@ -110,8 +117,9 @@ def pack(docs: DataFrame, path: str, end_id: int = 0, length: int = LENGTH, open
     def merge_round(number: int):
         def merge(key, table):
             kinds = _arrow_schema(table.schema.field("doc_id").type)
-            packer, rows = Packer(key[0].as_py(), length, 1, number << 56), []
+            packer, rows = Packer(key[0].as_py(), length, 1, number), []
             for r in table.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).to_pylist():
+                packer.origin = r["sequence_id"] >> PART_BITS
                 rows += packer.add(r["doc_id"], r["start"], r["doc_tokens"], r["ids"])
             return pa.Table.from_batches([_table(rows + list(packer.rest()), kinds)])
 

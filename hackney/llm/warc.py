@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -22,6 +25,8 @@ FILE_BYTES = 16_000_000
 # Payloads shorter than this are stored again rather than referred to.
 SHORTEST_REVISIT = 100
 CHUNK = 1 << 16
+# The format's name for revisits that are found by their payload's digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def record(headers: dict[str, str], payload: bytes) -> bytes:
@@ -31,12 +36,29 @@ def record(headers: dict[str, str], payload: bytes) -> bytes:
     return packer.compress("\r\n".join(lines).encode() + payload + b"\r\n\r\n") + packer.flush()
 
 
+def digest_fits(digest: str, block: bytes) -> bool:
+    """Whether a labelled digest, in hexadecimal or base 32, is that of the block; unknown algorithms pass."""
+    name, _, value = digest.partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(name, block).digest()
+    return value.strip().lower() == found.hex() or value.strip().upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
+def header_fields(lines: str) -> dict[str, str]:
+    """Named fields by lower-case name; a line that starts with white space continues the one before."""
+    fields = (line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", lines).split("\r\n"))
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Read an archive from front to back, holding one record at a time.
 
     Every record is a gzip member, decompressed as its bytes arrive. Its content length says where
-    the payload ends, and a block digest, if it has one, must match; otherwise, or if the archive
-    ends within a record, ValueError is raised.
+    the block ends, and a block digest, if it has one, must match; otherwise, or if the archive
+    ends within a record, ValueError is raised. Gives each record's header fields, by lower-case
+    name, and its block.
     """
     waiting = stream.read(CHUNK)
     while waiting:
@@ -47,16 +69,15 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             data += unpacker.decompress(waiting)
             waiting = unpacker.unused_data or stream.read(CHUNK)
         head, _, body = bytes(data).partition(b"\r\n\r\n")
-        version, *lines = head.decode().split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines)
-        length = int(headers["Content-Length"])
-        if not version.startswith("WARC/") or body[length:] != b"\r\n\r\n":
+        version, _, lines = head.decode("utf-8", "replace").partition("\r\n")
+        headers = header_fields(lines)
+        length = int(headers.get("content-length", -1))
+        if not version.startswith("WARC/") or length < 0 or body[length:] != b"\r\n\r\n":
             raise ValueError("a record's length differs from its content length")
-        payload = body[:length]
-        digest = headers.get("WARC-Block-Digest")
-        if digest and digest != "sha256:" + hashlib.sha256(payload).hexdigest():
+        block = body[:length]
+        if not digest_fits(headers.get("warc-block-digest", ""), block):
             raise ValueError("a record's content differs from its digest")
-        yield headers, payload
+        yield headers, block
 
 
 def repeated_payloads(pages: DataFrame, shortest: int = SHORTEST_REVISIT) -> DataFrame:
@@ -80,6 +101,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
                          F.coalesce(F.col(payload_column), F.lit("")).cast("binary").alias("payload"))
     repeats = materialize(repeated_payloads(pages), "revisits")
     planned = pages.join(repeats, "page_id", "left")
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches):
         part, written, waiting, size = TaskContext.get().partitionId(), [], [], 0
@@ -93,9 +115,10 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
                 payload, first = page["payload"], page["refers_to"]
                 digest = hashlib.sha256(payload).hexdigest()
                 headers = {"WARC-Type": "response" if first is None else "revisit", "WARC-Record-ID": f"<urn:page:{page['page_id']}>",
-                           "WARC-Target-URI": " ".join(page["url"].split()), "WARC-Payload-Digest": f"sha256:{digest}"}
+                           "WARC-Date": now, "WARC-Target-URI": " ".join(page["url"].split()), "Content-Type": "text/html",
+                           "WARC-Payload-Digest": f"sha256:{digest}"}
                 if first is not None:
-                    headers |= {"WARC-Refers-To": f"<urn:page:{first}>", "WARC-Payload-Length": str(len(payload))}
+                    headers |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<urn:page:{first}>", "WARC-Payload-Length": str(len(payload))}
                     payload = b""
                 headers["WARC-Block-Digest"] = "sha256:" + hashlib.sha256(payload).hexdigest()
                 waiting.append(record(headers, payload))
@@ -112,18 +135,27 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Read archives back: ``record_id, record_type, target_uri, refers_to, payload_digest, payload_bytes, payload``.
+    """Read archives, own ones or others: ``record_id, record_type, date, target_uri, refers_to, payload_digest,
+    payload_bytes, payload``.
 
-    A revisit has no payload of its own (null) but the length and digest of the one it refers to.
+    Records of every type are given; fields that a record lacks are null. The payload of a stored
+    HTTP response is what follows its HTTP header. A revisit has no payload of its own (null) but
+    the digest of the one it refers to, and the length if the archive tells it. SHA-256 digests come
+    bare, others with the name of their algorithm.
     """
-    fields = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest", "payload_bytes", "payload"]
-    kinds = [pa.string()] * 5 + [pa.int64(), pa.binary()]
+    fields = ["record_id", "record_type", "date", "target_uri", "refers_to", "payload_digest", "payload_bytes", "payload"]
+    kinds = [pa.string()] * 6 + [pa.int64(), pa.binary()]
 
     def row(headers, payload):
-        revisit = headers["WARC-Type"] == "revisit"
-        return (headers["WARC-Record-ID"], headers["WARC-Type"], headers["WARC-Target-URI"], headers.get("WARC-Refers-To"),
-                headers["WARC-Payload-Digest"].removeprefix("sha256:"),
-                int(headers["WARC-Payload-Length"]) if revisit else len(payload), None if revisit else payload)
+        kind, uri = headers.get("warc-type"), headers.get("warc-target-uri")
+        if kind == "response" and headers.get("content-type", "").startswith("application/http"):
+            payload = payload.partition(b"\r\n\r\n")[2]
+        size = len(payload)
+        if kind == "revisit":
+            payload, size = None, headers.get("warc-payload-length")
+        return (headers.get("warc-record-id"), kind, headers.get("warc-date"), uri and uri.removeprefix("<").removesuffix(">"),
+                headers.get("warc-refers-to"), headers.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+                None if size is None else int(size), payload)
 
     def run(batches):
         for batch in batches:
@@ -139,7 +171,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     return files.select("content").mapInArrow(
-        run, "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary")
+        run, "record_id string, record_type string, date string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary")
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

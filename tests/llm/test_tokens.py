@@ -1,3 +1,5 @@
+import base64
+import hashlib
 import io
 import os
 
@@ -104,3 +106,25 @@ def test_a_damaged_archive_is_refused():
         list(warc.read_records(io.BytesIO(good)))
     with pytest.raises(ValueError, match="ends within"):
         list(warc.read_records(io.BytesIO(good[:-12])))
+
+
+def test_an_archive_of_another_writer_is_read(spark, tmp_path):
+    # Made up for the test: records as crawlers write them.
+    page = b"<html>hello</html>"
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page
+    base32 = base64.b32encode(hashlib.sha1(block).digest()).decode()
+    records = [
+        ({"WARC-Type": "warcinfo", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Date": "2020-01-01T00:00:00Z"}, b"software: a crawler\r\n"),
+        ({"WARC-Type": "request", "WARC-Record-ID": "<urn:uuid:2>", "WARC-Target-URI": "<http://a/>"}, b"GET / HTTP/1.1\r\n\r\n"),
+        ({"warc-type": "response", "WARC-Record-ID": "<urn:uuid:3>", "WARC-Target-URI": "http://a/\r\n  b", "Content-Type": "application/http; msgtype=response",
+          "WARC-Block-Digest": f"sha1:{base32}", "WARC-Payload-Digest": "sha1:ABC"}, block),
+        ({"WARC-Type": "revisit", "WARC-Record-ID": "<urn:uuid:4>", "WARC-Refers-To": "<urn:uuid:3>"}, b""),
+    ]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(warc.record(*r) for r in records))
+    found = [tuple(r) for r in warc.read_archives(spark, str(tmp_path)).orderBy("record_id").collect()]
+    assert found == [
+        ("<urn:uuid:1>", "warcinfo", "2020-01-01T00:00:00Z", None, None, None, 21, b"software: a crawler\r\n"),
+        ("<urn:uuid:2>", "request", None, "http://a/", None, None, 18, b"GET / HTTP/1.1\r\n\r\n"),
+        ("<urn:uuid:3>", "response", None, "http://a/ b", None, "sha1:ABC", len(page), page),
+        ("<urn:uuid:4>", "revisit", None, None, "<urn:uuid:3>", None, None, None),
+    ]

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hackney.session import materialize
 
 
+def smallest_labels(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of a task's own ids, the smallest that it reaches over links between places ``a`` and ``b``."""
+    labels = ids.copy()
+    while len(a):
+        lower = labels.copy()
+        np.minimum.at(lower, a, labels[b])
+        np.minimum.at(lower, b, labels[a])
+        if (lower == labels).all():
+            break
+        labels = lower
+    return labels
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked id with the smallest id it can reach.
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.llm.common import documents, id_and_text, mix64, slices
-from hackney.llm.components import connected_components
+from hackney.llm.components import connected_components, smallest_labels
 from hackney.session import materialize
 
-# Shelves by which the few holders of a rare shingle are found.
-SHELVES = 4
+# Sets that one task compares with as many others, and the shingles that these may hold on average.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 21
+# Shingles whose holders are multiplied at a time.
+SLICE = 4096
 
 
 @dataclass(frozen=True)
@@ -100,66 +102,73 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(checked.where(F.col("common") * 100 >= F.col("union") * percent).select("a", "b"), "near-links")
 
 
-def _with_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """New links together with one link per member of the groups so far, which takes few passes to label."""
-    return groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(links)
+def common_shingles(owners: np.ndarray, shingles: np.ndarray, rows: np.ndarray, columns: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each set in ``rows`` has in common with each in ``columns``; ``owners`` names a shingle's set, out of ``n``."""
+    sides = np.zeros((2, n), bool)
+    sides[0, rows] = sides[1, columns] = True
+    _, place = np.unique(shingles, return_inverse=True)
+    shared = np.logical_and(*(np.bincount(place[side[owners]], minlength=place.max() + 1) > 0 for side in sides))
+    kept = shared[place]
+    owners, place = owners[kept], (np.cumsum(shared) - 1)[place[kept]]
+    order = np.argsort(place, kind="stable")
+    owners, place = owners[order], place[order]
+    common = np.zeros((len(rows), len(columns)))
+    for start in range(0, int(shared.sum()), SLICE):
+        here = slice(*np.searchsorted(place, [start, start + SLICE]))
+        holds = np.zeros((n, SLICE), np.float32)
+        holds[owners[here], place[here] - start] = 1
+        common += holds[rows] @ holds[columns].T
+    return common
+
+
+def _links_between_groups(percent: int):
+    """Compare two blocks of a family, or one with itself, and join what is linked to its smallest id."""
+
+    def run(key, table):
+        ids, groups, own = (table.column(c).to_numpy() for c in ("doc_id", "group", "own"))
+        rows, columns = (np.flatnonzero(own == k.as_py()) for k in key[1:])
+        labels = ids.copy()
+        if len(rows) and len(columns) and (groups != groups[0]).any():
+            lists = table.column("shingles").combine_chunks()
+            sizes = lists.value_lengths().to_numpy()
+            common = common_shingles(np.repeat(np.arange(len(ids)), sizes), lists.flatten().to_numpy(), rows, columns, len(ids))
+            linked = (100 + percent) * common >= percent * (sizes[rows].astype(np.int64)[:, None] + sizes[columns])
+            a, b = np.nonzero(linked & (groups[rows][:, None] != groups[columns]))
+            labels = smallest_labels(ids, rows[a], columns[b])
+        joined = labels != ids
+        return pa.table({"a": ids[joined], "b": labels[joined]})
 
+    return run
 
-def _open_members(hits: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Group by ``links``, and find the members of buckets in which several groups meet.
 
-    Gives the groups, the members outside their bucket's largest group, and all members there."""
-    groups = connected_components(links)
-    members = materialize(hits.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                          .select("key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("group")), "members")
-    largest = (members.groupBy("key", "group").count().groupBy("key")
-               .agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
-               .where("groups > 1").select("key", F.col("top.group").alias("main")))
-    met = materialize(members.join(largest, "key"), "open-members")
-    outside = met.where("group <> main").select(
-        "key", F.col("doc_id").alias("a"), F.col("group").alias("group_a"), F.col("n_shingles").alias("n_a"))
-    others = met.select("key", "main", F.col("doc_id").alias("b"), F.col("group").alias("group_b"), F.col("n_shingles").alias("n_b"))
-    return groups, outside, others
-
-
-def _still_possible(outside: DataFrame, others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups in one bucket whose sets may still be similar enough.
-
-    Copies of one text that differ by edits of their own share most table keys, yet few of their
-    pairs are links. What two sets have in common is bounded without comparing them. Shingles with
-    few holders are counted for each pair of these; beyond them, two sets share at most what is left
-    of the smaller one. No link is lost by this. Holders are dealt to shelves that each remember their
-    smallest and largest id; a shingle has few holders if these are all, so no list grows with a group.
-    """
-    sizes = materialize(others.select(F.col("b").alias("id"), F.col("group_b").alias("group"), F.col("n_b").alias("n")).distinct(), "open-sizes")
-    shingles = (sets.join(sizes.select(F.col("id").alias("doc_id")), "doc_id")
-                .select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(SHELVES)).alias("shelf"), F.explode("shingles").alias("shingle")))
-    ends = [end(F.when(F.col("shelf") == i, F.col("doc_id"))) for i in range(SHELVES) for end in (F.min, F.max)]
-    holders = (shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.array_distinct(F.array_compact(F.array(*ends))).alias("holders"))
-               .where("size(holders) = n").select("holders", F.explode("holders").alias("a")).select("a", F.explode("holders").alias("b")))
-    rare = materialize(holders.where("a <= b").groupBy("a", "b").agg(F.count("*").alias("own")), "rare-shingles")
-    counted_out = rare.where("a = b").select(F.col("a").alias("id"), "own")
-    able = materialize(sizes.join(counted_out, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "common-shingles")
-
-    a, b = (able.select(F.col("id").alias(x), F.col("group").alias(f"of_{x}"), F.col("n").alias(f"size_{x}"), F.col("common").alias(f"common_{x}"))
-            for x in "ab")
-    enough = f"of_a <> of_b and {100 + percent} * (own + least(common_a, common_b)) >= {percent} * (size_a + size_b)"
-    pairs = rare.where("a <> b").join(a, "a").join(b, "b").where(enough).select("a", "b")
-    a, b = (side.where(f"100 * common_{x} >= {percent} * size_{x}") for side, x in ((a, "a"), (b, "b")))
-    met = (outside.select("key", "a").join(a, "a").join(others.select("key", "main", "b").join(b, "b"), "key")
-           .where(enough.replace("own + ", "")).where("of_b = main or a < b"))
-    return pairs.union(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
+def _links_left(families: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links between members of a family that are in different groups so far.
+
+    Families are dealt to blocks, and every two blocks are compared in a task of their own, which
+    counts common shingles by multiplying matrices. So no row is made per pair, and a block's size
+    doesn't depend on the family's."""
+    members = families.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "hub", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("group"))
+    members = materialize(members, "family-members")
+    blocks = F.greatest(F.ceil(F.count("*") / block), F.least(F.count("*"), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)))
+    several = materialize(members.groupBy("hub").agg(blocks.alias("blocks"), (F.min("group") < F.max("group")).alias("open"))
+                          .where("open").drop("open"), "open-families")
+    dealt = (members.join(several, "hub").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "group", "own"))
+    id_type = dict(sets.dtypes)["doc_id"]
+    return materialize(dealt.join(sets, "doc_id").groupBy("hub", "low", "high").applyInArrow(
+        _links_between_groups(percent), f"a {id_type}, b {id_type}"), "family-links")
 
 
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text", block: int = BLOCK) -> DataFrame:
     """Group documents linked by similar shingle sets and keep the smallest id of each group.
 
-    Documents with equal sets are one class from the start. Classes that share a table key are
-    compared on their full sets, in steps that don't form all pairs of a bucket: first each bucket's
-    members with its hub, the member that meets most others, which joins a large group of copies at
-    once; then members still outside their bucket's largest group with one of it per key; last, those
-    that even this leaves outside with all others whose sets can be similar enough.
+    Documents with equal sets are one class from the start. Each bucket of classes that share a table
+    key has a hub, the member that meets most others; all members of a hub's buckets are its family.
+    Members are first compared with their hub, which joins a large group of copies at once. Families in
+    which several groups are left are then compared block by block.
 
     Returns ``doc_id, n_shingles, component_id, kept``, one row per input row. Texts without
     words, null texts included, are linked with nothing. Ids are expected to be unique; a row
@@ -181,24 +190,16 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_column:
     met = hits.groupBy("doc_id").agg(F.sum("n").alias("met"))
     hubs = hits.join(met, "doc_id").groupBy("key").agg(
         F.max(F.struct("met", (-F.col("doc_id")).alias("id"))).alias("hub")).select("key", (-F.col("hub.id")).alias("hub"))
-    hubs = materialize(hubs, "hubs")
-    pairs = (hits.join(hubs, "key").where("doc_id <> hub")
-             .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct())
-    wanted = materialize(hits.select("doc_id").distinct(), "wanted")
+    families = materialize(hits.join(materialize(hubs, "hubs"), "key").select("hub", "doc_id", "n_shingles").distinct(), "families")
+    wanted = materialize(families.select("doc_id").distinct(), "wanted")
     sets = materialize(texts.join(wanted, "doc_id").mapInArrow(_sets(like.words), f"doc_id {id_type}, shingles array<long>")
                        .dropDuplicates(["doc_id"]), "shingle-sets")
-    links = _verified(pairs, sets, like.percent)
-
-    # What the hubs left open: members outside their bucket's largest group. Each first meets one
-    # member of that group per shared key, which joins most; only the others meet more.
-    groups, outside, others = _open_members(hits, links)
-    chosen = others.where("group_b = main").groupBy("key").agg(F.min_by("b", F.xxhash64("b", "key")).alias("b"))
-    more = _verified(outside.join(chosen, "key").select("a", "b").distinct(), sets, like.percent)
-    if not more.isEmpty():
-        groups, outside, others = _open_members(hits, _with_groups(groups, more))
-    more = _verified(_still_possible(outside, others, sets, like.percent), sets, like.percent)
+    links = _verified(families.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), sets, like.percent)
+    groups = connected_components(links)
+    more = _links_left(families, groups, sets, like.percent, block)
     if not more.isEmpty():
-        groups = connected_components(_with_groups(groups, more))
+        # One link per member of the groups so far takes few passes to label.
+        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(more))
 
     ids = groups.select(F.col("id").alias("first"), "component_id")
     return signed.select("doc_id", "n_shingles", "first").join(ids, "first", "left").select(

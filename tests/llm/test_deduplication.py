@@ -61,9 +61,10 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     groups = smallest_reachable(texts, links)
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], SCHEMA)
-    found = near_duplicates(docs, Similarity(words=3, percent=85)).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {
-        i: (len(sets[i]), groups[i], groups[i] == i) for i in texts}
+    for block in (3, 1024):
+        found = near_duplicates(docs, Similarity(words=3, percent=85), block=block).collect()
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {
+            i: (len(sets[i]), groups[i], groups[i] == i) for i in texts}
 
 
 def test_near_copies_of_no_documents(spark):

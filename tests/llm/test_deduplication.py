@@ -1,11 +1,13 @@
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 
 from hackney.llm.exact_dedup import exact_duplicates
 from hackney.llm.near_dedup import Similarity, near_duplicates
 from hackney.llm.vector_dedup import near_vectors
+from hackney.session import work_dir
 
 SCHEMA = "doc_id long, text string, kept string"  # an extra column whose name the results use too
 
@@ -85,3 +87,13 @@ def test_vectors_equal_a_comparison_of_all_pairs(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
         i: (sum(i in link for link in links), group) for i, group in groups.items()}
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_are_stored_about_once(spark):
+    top = Path(work_dir(spark, "x").removeprefix("file:")).parent
+    before = set(top.glob("*"))
+    rows = np.random.default_rng(3).normal(size=(3000, 64)).tolist()
+    vectors = spark.createDataFrame([(i, 1, v) for i, v in enumerate(rows)], "vec_id long, label int, embedding array<float>")
+    near_vectors(vectors).count()
+    written = sum(f.stat().st_size for folder in set(top.glob("*")) - before for f in folder.rglob("*.parquet"))
+    assert written < 2 * 3000 * 64 * 4

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hackney.operators import impute as I
+from hackney.operators import neighbours
 from hackney.operators.neighbours import neighbour_means
 
 
@@ -180,3 +181,23 @@ def test_voting_laws(spark):
     assert out["y"].notna().all()
     assert out["y"].between(y[~hide].min(), y[~hide].max()).all()
     np.testing.assert_array_equal(out["y"].to_numpy()[~hide], y[~hide])
+
+
+def test_neighbour_regions_miss_no_donor_and_compare_few(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(3000, 3)).round(3)
+    x[rng.random(x.shape) < 0.05] = np.nan
+    df = spark.createDataFrame([[None if np.isnan(v) else float(v) for v in row] for row in x], "a double, b double, c double")
+    expected = _brute_knn(x, 5)
+    found = {tuple(r[:3]): r[3:] for r in neighbour_means(df, "abc", "abc", 5, cell=16, region=400).collect()}
+    for row, full in zip(x.tolist(), expected):
+        key = tuple(None if np.isnan(v) else v for v in row)
+        if None in key and any(v is not None for v in key):
+            assert all(v is not None or abs(found[key][i] - full[i]) < 1e-9 for i, v in enumerate(key))
+
+    compared = []
+    monkeypatch.setattr(neighbours, "squares", lambda a, b, f=neighbours.squares: compared.append(len(a) * len(b)) or f(a, b))
+    donors = rng.normal(size=(20_000, 3))
+    for _ in neighbours.nearest_donors(donors[:500] + 0.01, np.full(500, np.inf), donors, donors[:, 0], np.ones(20_000, int), 5, 64):
+        pass
+    assert sum(compared) < 500 * 20_000 / 10

@@ -201,3 +201,18 @@ def test_neighbour_regions_miss_no_donor_and_compare_few(spark, monkeypatch):
     for _ in neighbours.nearest_donors(donors[:500] + 0.01, np.full(500, np.inf), donors, donors[:, 0], np.ones(20_000, int), 5, 64):
         pass
     assert sum(compared) < 500 * 20_000 / 10
+
+
+def test_searches_without_the_widest_feature_compare_few(monkeypatch):
+    rng = np.random.default_rng(13)
+    donors, values = rng.normal(size=(20_000, 3)) * [1, 1, 50], rng.normal(size=20_000)
+    points = rng.normal(size=(500, 3)) * [1, 1, np.nan]
+    expected = neighbours.nearest_means(points, donors, values, np.ones(20_000, int), 5)
+    compared = []
+    monkeypatch.setattr(neighbours, "squares", lambda a, b, f=neighbours.squares: compared.append(len(a) * len(b)) or f(a, b))
+    sums = np.zeros((2, 500))
+    for row, far, weight, value in neighbours.nearest_donors(points, np.full(500, np.inf), donors, values, np.ones(20_000, int), 5, 64):
+        np.add.at(sums, (0, row), weight / far)
+        np.add.at(sums, (1, row), weight / far * value)
+    np.testing.assert_allclose(sums[1] / sums[0], expected)
+    assert sum(compared) < 500 * 20_000 / 10

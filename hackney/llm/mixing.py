@@ -68,7 +68,7 @@ def assign_positions(docs: DataFrame, text_column: str = "text", source_column:
     starts = by_run.select("source", "run", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("run_start"))
     within = Window.partitionBy("source", "run").orderBy("place", "tie", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    placed = (placed.join(starts.withColumnsRenamed({"source": "s", "run": "r"}),
+    placed = (placed.join(F.broadcast(starts.withColumnsRenamed({"source": "s", "run": "r"})),
                           F.col("source").eqNullSafe(F.col("s")) & (F.col("run") == F.col("r")))
               .drop("s", "r")
               .join(F.broadcast(plan.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))).drop("s"))
@@ -87,14 +87,22 @@ def assign_positions(docs: DataFrame, text_column: str = "text", source_column:
                          F.coalesce(taken, F.array().cast("array<double>")).alias("positions"))
 
 
+def in_training_order(placed: DataFrame) -> DataFrame:
+    """Every copy that the mix takes, with its ``position`` and whole document, sorted by position."""
+    return placed.withColumn("position", F.explode("positions")).drop("positions").orderBy("position")
+
+
 def training_order(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every taken copy with the columns of ``docs``, sorted by training position."""
-    placed = assign_positions(docs, **options).select("document", F.explode("positions").alias("position"))
-    return placed.orderBy("position").select("document.*")
+    return in_training_order(assign_positions(docs, **options).select("document", "positions")).select("document.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document does the training mix take?"""
-    return assign_positions(documents(spark, folder)).select(
-        F.col("document.doc_id").alias("doc_id"), "size", "source_size", "target",
-        (F.size("positions") * F.col("size")).cast("long").alias("taken"), "positions")
+    """How many words of each document does the training mix take?  Counted in the texts of the mixed corpus."""
+    placed = assign_positions(documents(spark, folder)).withColumn("row", F.monotonically_increasing_id())
+    known = [F.col("document.doc_id").alias("doc_id"), "size", "source_size", "target"]
+    copies = in_training_order(placed).select("row", *known, F.regexp_count("document.text", F.lit(WORD_PATTERN)).alias("words"), "position")
+    taken = copies.groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.array_sort(F.collect_list("position")).alias("positions")).drop("row")
+    left_out = placed.where(F.size("positions") == 0).select(*known, F.lit(0).cast("long").alias("taken"), "positions")
+    return taken.unionByName(left_out)

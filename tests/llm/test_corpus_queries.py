@@ -79,6 +79,13 @@ def test_mix(spark, landed):
         assert abs(sum(r["taken"] for i, r in found.items() if SOURCES[i] == source) - words) <= 1500
 
 
+def test_mix_counts_words_in_the_mixed_corpus(spark, landed, monkeypatch):
+    ordered = mixing.in_training_order
+    monkeypatch.setattr(mixing, "in_training_order", lambda placed: ordered(placed).where("position < 0.5"))
+    found = [r for r in mixing.document_mix(spark, landed).collect() if r["taken"]]
+    assert found and all(r["taken"] == r["size"] * len(r["positions"]) and max(r["positions"]) < 0.5 for r in found)
+
+
 def test_scores(spark, landed):
     held_out = {i: crc32(str(i).encode()) % 5 == 1 for i in TEXTS}
     words = {i: (t or "").lower().split() + [None] for i, t in TEXTS.items()}

@@ -216,3 +216,19 @@ def test_searches_without_the_widest_feature_compare_few(monkeypatch):
         np.add.at(sums, (1, row), weight / far * value)
     np.testing.assert_allclose(sums[1] / sums[0], expected)
     assert sum(compared) < 500 * 20_000 / 10
+
+
+def test_searches_with_several_features_compare_very_few(monkeypatch):
+    rng = np.random.default_rng(14)
+    donors, values = rng.normal(size=(30_000, 4)), rng.normal(size=30_000)
+    donors[rng.random(donors.shape) < 0.03] = np.nan
+    points = rng.normal(size=(1000, 4))
+    expected = neighbours.nearest_means(points, donors, values, np.ones(30_000, int), 10)
+    compared = []
+    monkeypatch.setattr(neighbours, "squares", lambda a, b, f=neighbours.squares: compared.append(len(a) * len(b)) or f(a, b))
+    sums = np.zeros((2, 1000))
+    for row, far, weight, value in neighbours.nearest_donors(points, np.full(1000, np.inf), donors, values, np.ones(30_000, int), 10, 128):
+        np.add.at(sums, (0, row), weight / far)
+        np.add.at(sums, (1, row), weight / far * value)
+    np.testing.assert_allclose(sums[1] / sums[0], expected)
+    assert sum(compared) < 1000 * 30_000 / 6

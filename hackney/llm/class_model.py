@@ -25,6 +25,8 @@ LENGTHS = 16
 CARRIED = 200_000
 # Tokens that a task counts before it passes the counts on.
 COUNTED = 4_000_000
+# Tokens whose neighbours a task sorts at once; this takes about 100 bytes for each.
+SORTED = 500_000
 # Neighbours in one block of words, which a task holds at once.
 BLOCK = 2_000_000
 # Observations that a class's overall share is worth when transitions are smoothed.
@@ -219,9 +221,9 @@ def _neighbours(texts: DataFrame, known: Lookup, rare: DataFrame, leading: int,
                 at = find(keys)
                 codes.append(np.where(at >= 0, at, keys.view(np.int64)))
                 waiting += len(keys)
-            if waiting >= COUNTED:
-                yield from passed_on()
-                codes, waiting = [], 0
+                if waiting >= SORTED:
+                    yield from passed_on()
+                    codes, waiting = [], 0
         if codes:
             yield from passed_on()
         seen = np.flatnonzero(pairs)

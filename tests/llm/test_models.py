@@ -98,3 +98,15 @@ def test_quality_without_labels_keeps_everything(spark):
     labels = spark.createDataFrame([(1, None, 0)], "doc_id long, quality int, toxic int")
     assert [r["kept"] for r in quality.rate_documents(docs, labels).collect()] == [True] * 3
     assert quality.rate_documents(docs.limit(0), labels).count() == 0
+
+
+def test_neighbours_of_long_corpora_are_sorted_in_parts(spark, monkeypatch):
+    texts = spark.range(40, numPartitions=1).select(F.repeat(F.lit("a b c "), 10_000).cast("binary").alias("text"))
+    keys = np.append(np.uint64(class_model.END), class_model.words_of(b"a b c")[0][:3])
+    written = []
+    monkeypatch.setattr(class_model, "materialize", lambda df, name, f=class_model.materialize: written.append(f(df, name)) or written[-1])
+    rare = spark.createDataFrame([], "key long, number long")
+    fixed, _ = class_model._neighbours(texts, class_model.Lookup(keys), rare, 1, 1_200_040)
+    assert fixed.tolist() == [[0, 40], [0, 0]]
+    sizes = [r[0] for r in written[0].where("words is not null").select(F.length("words") / 4).collect()]
+    assert sum(sizes) == 2 * 800_000 and max(sizes) < 1_000_000

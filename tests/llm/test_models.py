@@ -110,3 +110,29 @@ def test_neighbours_of_long_corpora_are_sorted_in_parts(spark, monkeypatch):
     assert fixed.tolist() == [[0, 40], [0, 0]]
     sizes = [r[0] for r in written[0].where("words is not null").select(F.length("words") / 4).collect()]
     assert sum(sizes) == 2 * 800_000 and max(sizes) < 1_000_000
+
+
+def test_words_that_are_not_carried_take_no_rows_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "CARRIED", 100)
+    monkeypatch.setattr(class_model, "NUMBERED", 1000)
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(4000)}" for _ in range(100)) for _ in range(400)]
+    written = []
+    monkeypatch.setattr(class_model, "materialize", lambda df, name, f=class_model.materialize: written.append(f(df, name)) or written[-1])
+    model, counts = class_model.train(spark.createDataFrame([(t.encode(),) for t in texts], "text binary"))
+    types = len({w for t in texts for w in t.split()}) + 1
+    # Tables grow with the distinct words, and pairs of the frequent ones, not with the tokens.
+    assert max(frame.count() for frame in written) == types
+    rows = counts.toArrow()
+    numbers = model.numbers(rows["key"].to_numpy().view(np.uint64))
+    assert sorted(numbers) == list(range(types)) and (model.count(numbers) == rows["n"].to_numpy()).all()
+
+
+def test_coded_texts_are_their_words():
+    import pyarrow as pa
+
+    texts = [b" One  two\tONE ", b"", "Été \x1c x".encode(), b"\n"]
+    places, sizes, keys, lengths = class_model.coded(pa.array([b"skipped", *texts]).slice(1))
+    words = [class_model.words_of(t) for t in texts]
+    assert sizes.tolist() == [len(k) for k, _ in words]
+    assert (keys[places] == np.concatenate([k for k, _ in words])).all() and (lengths[places] == np.concatenate([n for _, n in words])).all()
